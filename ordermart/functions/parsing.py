@@ -51,8 +51,9 @@ def parse_decimal(c: Column | str) -> Column:
 
 
 def parse_double(c: Column | str) -> Column:
-    """Double from plain decimal text, else NULL."""
-    return parse_decimal(c).cast("double")
+    """Double from plain decimal text (correctly rounded, any number of places), else NULL."""
+    text = _col(c)
+    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
 
 
 def parse_int(c: Column | str) -> Column:

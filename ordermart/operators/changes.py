@@ -94,5 +94,5 @@ def version_intervals(
         changes.withColumn("version", F.row_number().over(w))
         .withColumn("valid_from", F.col(at_col))
         .withColumn("valid_to", F.lead(at_col).over(w))
-        .withColumn("is_current", F.col("valid_to").isNull() & F.lead(id_col).over(w).isNull())
+        .withColumn("is_current", F.lead(id_col).over(w).isNull())
     )

@@ -6,7 +6,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.plans import analysis, gold, silver
+from ordermart.plans import (
+    analysis,
+    changefeed,
+    customers,
+    delivery,
+    gold,
+    payments,
+    quality,
+    reviews,
+    sales,
+    silver,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -21,4 +32,47 @@ QUERIES: dict[str, Job] = {
     "rfm_metrics": analysis.rfm_metrics_job,
     "rfm_segments": analysis.rfm_segments_job,
     "delay_vs_satisfaction": analysis.delay_vs_satisfaction_job,
+    "orders_upsert_merge": changefeed.orders_upsert_merge_job,
+    "orders_as_of_snapshot": changefeed.orders_as_of_snapshot_job,
+    "order_status_history": changefeed.order_status_history_job,
+    "incremental_delivery_refresh": changefeed.incremental_delivery_refresh_job,
+    "raw_orders_quarantine": quality.raw_orders_quarantine_job,
+    "raw_validation_report": quality.raw_validation_report_job,
+    "referential_integrity_report": quality.referential_integrity_report_job,
+    "order_value_reconciliation": quality.order_value_reconciliation_job,
+    "shared_review_ids": quality.shared_review_ids_job,
+    "geolocation_prefix_centroids": quality.geolocation_prefix_centroids_job,
+    "product_catalog_quality": quality.product_catalog_quality_job,
+    "person_dimension": customers.person_dimension_job,
+    "customer_lifetime_summary": customers.customer_lifetime_summary_job,
+    "repeat_rate_by_cohort": customers.repeat_rate_by_cohort_job,
+    "cohort_retention_matrix": customers.cohort_retention_matrix_job,
+    "inter_purchase_gap": customers.inter_purchase_gap_job,
+    "rfm_segment_migration": customers.rfm_segment_migration_job,
+    "rfm_segment_by_state": customers.rfm_segment_by_state_job,
+    "monthly_kpis": sales.monthly_kpis_job,
+    "monthly_sales_by_category": sales.monthly_sales_by_category_job,
+    "category_mom_growth": sales.category_mom_growth_job,
+    "category_sales_by_customer_state": sales.category_sales_by_customer_state_job,
+    "top_products_per_category": sales.top_products_per_category_job,
+    "top_sellers_per_state": sales.top_sellers_per_state_job,
+    "seller_monthly_revenue": sales.seller_monthly_revenue_job,
+    "seller_state_revenue_share": sales.seller_state_revenue_share_job,
+    "price_dispersion_by_product": sales.price_dispersion_by_product_job,
+    "freight_share_by_category": sales.freight_share_by_category_job,
+    "seller_churn": sales.seller_churn_job,
+    "delivery_by_customer_state": delivery.delivery_by_customer_state_job,
+    "delivery_lane_performance": delivery.delivery_lane_performance_job,
+    "delivery_distance_buckets": delivery.delivery_distance_buckets_job,
+    "carrier_handoff_lateness": delivery.carrier_handoff_lateness_job,
+    "promised_vs_actual_by_month": delivery.promised_vs_actual_by_month_job,
+    "delivery_days_percentiles_by_state": delivery.delivery_days_percentiles_by_state_job,
+    "order_status_funnel_by_month": delivery.order_status_funnel_by_month_job,
+    "delay_vs_satisfaction_by_state": delivery.delay_vs_satisfaction_by_state_job,
+    "payment_mix_by_month": payments.payment_mix_by_month_job,
+    "installment_profile": payments.installment_profile_job,
+    "voucher_usage_by_state": payments.voucher_usage_by_state_job,
+    "seller_rolling_90d_rating": reviews.seller_rolling_90d_rating_job,
+    "review_response_time_by_month": reviews.review_response_time_by_month_job,
+    "review_keywords_by_sentiment": reviews.review_keywords_by_sentiment_job,
 }
