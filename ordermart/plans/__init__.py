@@ -1,24 +1,6 @@
 """Query plans over the order data: silver, gold, analyses and reports.
 
-Some queries come with reference SQL (``<query>.sql`` beside the code) that
-states the same result over the raw sources for DuckDB or any SQL engine that
-has those sources as views; the test suite compares each query with it.
+Each module holds pure DataFrame builders and ``*_job(spark, root)`` functions
+that read the raw sources from a folder. Reference SQL for a query sits beside
+its code as ``<query>.sql`` (see ``ordermart.reference``).
 """
-
-from __future__ import annotations
-
-from importlib import resources
-
-
-def reference_sql(name: str) -> str:
-    """Text of the reference SQL for query ``name``."""
-    return (resources.files(__package__) / f"{name}.sql").read_text(encoding="utf-8")
-
-
-def reference_sql_names() -> list[str]:
-    """Names of all queries that have reference SQL."""
-    return sorted(
-        p.name[: -len(".sql")]
-        for p in resources.files(__package__).iterdir()
-        if p.name.endswith(".sql")
-    )

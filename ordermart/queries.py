@@ -13,15 +13,22 @@ from ordermart.plans import (
     delivery,
     gold,
     payments,
+    pipeline,
     quality,
     reviews,
     sales,
     silver,
 )
 
+from ordermart.streaming import jobs as streams
+
 Job = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Job] = {
+    "bronze_ingest": pipeline.bronze_ingest_job,
+    "silver_refresh": pipeline.silver_refresh_job,
+    "gold_refresh": pipeline.gold_refresh_job,
+    "raw_to_gold_refresh": pipeline.raw_to_gold_refresh_job,
     "silver_orders": silver.silver_orders_job,
     "silver_order_items": silver.silver_order_items_job,
     "silver_products": silver.silver_products_job,
@@ -75,4 +82,10 @@ QUERIES: dict[str, Job] = {
     "seller_rolling_90d_rating": reviews.seller_rolling_90d_rating_job,
     "review_response_time_by_month": reviews.review_response_time_by_month_job,
     "review_keywords_by_sentiment": reviews.review_keywords_by_sentiment_job,
+    "orders_upsert_stream": streams.orders_upsert_stream_job,
+    "stream_dedup_order_updates": streams.stream_dedup_order_updates_job,
+    "stream_status_counts_hourly": streams.stream_status_counts_hourly_job,
+    "stream_late_delivery_alerts": streams.stream_late_delivery_alerts_job,
+    "stream_arrival_lateness": streams.stream_arrival_lateness_job,
+    "stream_order_activity_sessions": streams.stream_order_activity_sessions_job,
 }

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ordermart.plans import reference_sql, reference_sql_names
+from ordermart.reference import reference_sql, reference_sql_names
 from ordermart.queries import QUERIES
 
 from .compare import assert_same
