@@ -27,24 +27,22 @@ def rank_bounded(df: DataFrame, order_by: Sequence[Column], name: str) -> DataFr
     return df.withColumn(name, F.rank().over(Window.orderBy(*order_by)))
 
 
-def exact_ntile(
+def global_position(
     df: DataFrame,
     order_by: Sequence[Column],
-    n: int,
-    name: str,
+    name: str = "_position",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Exact ``ntile(n)`` over a total order of all rows, without a single-task sort.
+    """Add the zero-based position of each row in a total order, plus ``_total`` rows.
 
     1. Range-partition on the full sort key (which must be unique, so ties are
        spread over partitions), sort within partitions and number the rows with
        ``monotonically_increasing_id``; checkpoint, because range bounds are
        sampled and both uses below must see the same rows.
     2. Count rows per partition; the running sum of those few counts gives each
-       partition's offset and the total N. That table has one row per partition,
+       partition's offset and the total. That table has one row per partition,
        so broadcasting it is safe.
-    3. Position i = offset + index in partition; with q = N div n and r = N mod n,
-       the first r groups take q + 1 rows and the rest q rows.
+    3. Position = offset + index within the partition.
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -65,7 +63,33 @@ def exact_ntile(
         F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
         F.sum("_rows").over(Window.partitionBy()).alias("_total"),
     )
-    i = F.col("_offset") + F.col("_local")
+    return (
+        numbered.join(F.broadcast(offsets), "_part")
+        .withColumn(name, F.col("_offset") + F.col("_local"))
+        .drop("_row_id", "_part", "_local", "_offset")
+    )
+
+
+def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str) -> DataFrame:
+    """``row_number()`` over a total order of all rows, computed without a single-task sort."""
+    positioned = global_position(df, order_by, "_position")
+    return positioned.withColumn(name, (F.col("_position") + 1).cast("int")).drop("_position", "_total")
+
+
+def exact_ntile(
+    df: DataFrame,
+    order_by: Sequence[Column],
+    n: int,
+    name: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Exact ``ntile(n)`` over a total order of all rows, without a single-task sort.
+
+    With position i (zero-based), N rows, q = N div n and r = N mod n, the first
+    r groups take q + 1 rows and the rest q rows.
+    """
+    positioned = global_position(df, order_by, "_position", partitions)
+    i = F.col("_position")
     total = F.col("_total")
     q = F.floor(total / n).cast("long")
     r = total - q * n
@@ -73,11 +97,7 @@ def exact_ntile(
     tile = F.when(i < big, F.floor(i / (q + 1)) + 1).otherwise(
         r + F.floor((i - big) / F.greatest(q, F.lit(1))) + 1
     )
-    return (
-        numbered.join(F.broadcast(offsets), "_part")
-        .withColumn(name, tile.cast("int"))
-        .drop("_row_id", "_part", "_local", "_offset", "_total")
-    )
+    return positioned.withColumn(name, tile.cast("int")).drop("_position", "_total")
 
 
 def top_k_per_group(

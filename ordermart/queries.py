@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.plans import (
     analysis,
+    baskets,
     changefeed,
     customers,
     delivery,
@@ -18,6 +19,7 @@ from ordermart.plans import (
     reviews,
     sales,
     silver,
+    sketches,
 )
 
 from ordermart.streaming import jobs as streams
@@ -88,4 +90,10 @@ QUERIES: dict[str, Job] = {
     "stream_late_delivery_alerts": streams.stream_late_delivery_alerts_job,
     "stream_arrival_lateness": streams.stream_arrival_lateness_job,
     "stream_order_activity_sessions": streams.stream_order_activity_sessions_job,
+    "approx_distinct_buyers_by_category": sketches.approx_distinct_buyers_by_category_job,
+    "approx_delivery_days_quantiles": sketches.approx_delivery_days_quantiles_job,
+    "approx_heavy_hitter_products": sketches.approx_heavy_hitter_products_job,
+    "category_pair_affinity": baskets.category_pair_affinity_job,
+    "copurchase_product_components": baskets.copurchase_product_components_job,
+    "product_copurchase_pagerank": baskets.product_copurchase_pagerank_job,
 }

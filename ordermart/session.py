@@ -67,13 +67,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
+    """Cut lineage by writing ``df`` under the shared checkpoint folder and reading it back.
 
-    Used where a plan is consumed twice and must see identical rows, for example
-    after sampling-based range partitioning.
+    Used where a plan is consumed twice and must see identical rows (for example
+    after sampling-based range partitioning) and between rounds of iterative
+    algorithms. Reading the written files gives the optimizer their real size,
+    where a checkpoint would carry over estimates that compound across rounds.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def is_local_path(path: str) -> bool:
