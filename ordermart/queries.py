@@ -12,6 +12,7 @@ from ordermart.plans import (
     changefeed,
     customers,
     delivery,
+    models,
     gold,
     payments,
     pipeline,
@@ -96,4 +97,9 @@ QUERIES: dict[str, Job] = {
     "category_pair_affinity": baskets.category_pair_affinity_job,
     "copurchase_product_components": baskets.copurchase_product_components_job,
     "product_copurchase_pagerank": baskets.product_copurchase_pagerank_job,
+    "late_delivery_model": models.late_delivery_model_job,
+    "low_score_review_model": models.low_score_review_model_job,
+    "review_text_sentiment_model": models.review_text_sentiment_model_job,
+    "delivery_days_model": models.delivery_days_model_job,
+    "kmeans_customer_segments": models.kmeans_customer_segments_job,
 }
