@@ -121,7 +121,8 @@ def read_text_csv(spark: SparkSession, path: str, columns: tuple[str, ...] | Non
     """Read CSV with a header as all-text columns, free text kept intact.
 
     Multi-line records need ``multiLine``, which reads each file in one task;
-    exports are therefore expected as many files, not one.
+    exports are therefore expected as many files, not one. A CR LF inside a
+    quoted value is read as a single LF.
     """
     reader = (
         spark.read.option("header", True)
