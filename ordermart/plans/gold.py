@@ -13,7 +13,13 @@ from ordermart.functions.labels import seller_tier
 from ordermart.functions.metrics import count_if, exact_sum, exact_sum_decimal, ratio, rounded_rate
 from ordermart.operators.joins import lookup_join
 from ordermart.operators.ranking import rank_bounded
-from ordermart.plans.silver import order_facts, silver_order_items, silver_products, silver_reviews
+from ordermart.plans.silver import (
+    order_facts,
+    silver_order_items,
+    silver_products,
+    silver_reviews,
+    typed_order_lines,
+)
 from ordermart.session import tune
 from ordermart.sources.raw import Sources
 
@@ -164,9 +170,10 @@ def gold_seller_scorecard(
 
 def gold_sales_by_category_job(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(tune(spark), root)
+    # Seller location plays no part here, so the lines skip the seller lookup.
     return gold_sales_by_category(
         order_facts(src.shop_orders),
-        silver_order_items(src.order_lines, src.sellers),
+        typed_order_lines(src.order_lines),
         silver_products(src.products, src.category_names),
     )
 

@@ -32,9 +32,7 @@ def _delivered_lines(src: Sources, with_state: bool = False) -> DataFrame:
         orders = orders.select("order_id", "order_status", "order_purchase_timestamp", "customer_state", "customer_unique_id")
     else:
         orders = order_facts(src.shop_orders).select("order_id", "order_status", "order_purchase_timestamp")
-    items = silver_order_items(src.order_lines, src.sellers).select(
-        "order_id", "product_id", "seller_id", "seller_state", "price", "freight_value"
-    )
+    items = typed_order_lines(src.order_lines).select("order_id", "product_id", "seller_id", "price", "freight_value")
     return delivered_sales_lines(items, silver_products(src.products, src.category_names), orders)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,43 +122,56 @@ _SESSION_STATE = "update_ids array<bigint>, changed_us array<bigint>, statuses a
 _SESSION_OUT = "order_id string, start_us bigint, end_us bigint, changes bigint, last_status string"
 
 
-def _order_sessions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep an order's distinct records in state and emit all of its sessions again."""
-    (order_id,) = key
-    frames = [b[["update_id", "changed_us", "order_status"]] for b in batches]
-    if state.exists:
-        ids, times, statuses = state.get
-        frames.append(pd.DataFrame({"update_id": ids, "changed_us": times, "order_status": statuses}))
-    records = pd.concat(frames, ignore_index=True).drop_duplicates("update_id")
-    records = records.sort_values(["changed_us", "update_id"], kind="mergesort").reset_index(drop=True)
-    state.update(
-        (
-            records["update_id"].astype("int64").tolist(),
-            records["changed_us"].astype("int64").tolist(),
-            records["order_status"].tolist(),
-        )
-    )
-    gap = records["changed_us"].diff() > SESSION_GAP_SECONDS * 1_000_000
-    records["session"] = gap.cumsum()
-    sessions = records.groupby("session", sort=True).agg(
-        start_us=("changed_us", "first"),
-        end_us=("changed_us", "last"),
-        changes=("update_id", "nunique"),
-        last_status=("order_status", "last"),
-    )
-    sessions.insert(0, "order_id", order_id)
-    yield sessions.reset_index(drop=True)
-
-
 def order_activity_sessions(updates: DataFrame) -> DataFrame:
     """All sessions of each order touched by a micro-batch (update mode).
 
     An order's records are few, so its state is a short list; the output
-    replaces all earlier sessions of that order in a keyed snapshot sink.
+    replaces all earlier sessions of that order in a keyed snapshot sink. The
+    per-order function is defined here so that it travels to the Python
+    workers with its code, whatever is installed there.
     """
+    gap_us = SESSION_GAP_SECONDS * 1_000_000
+
+    def sessions_of_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Keep an order's distinct records in state and emit all of its sessions again."""
+        (order_id,) = key
+        ids, times, statuses = [], [], []
+        if state.exists:
+            old_ids, old_times, old_statuses = state.get
+            ids.extend(old_ids)
+            times.extend(old_times)
+            statuses.extend(old_statuses)
+        for b in batches:
+            ids.extend(b["update_id"].tolist())
+            times.extend(b["changed_us"].tolist())
+            statuses.extend(b["order_status"].tolist())
+        uid = np.asarray(ids, dtype=np.int64)
+        at = np.asarray(times, dtype=np.int64)
+        order = np.lexsort((uid, at))
+        uid, at = uid[order], at[order]
+        status = [statuses[i] for i in order]
+        keep = np.ones(len(uid), dtype=bool)
+        keep[1:] = uid[1:] != uid[:-1]
+        if not keep.all():
+            # A replay repeats the whole record, so equal ids sit next to each other.
+            uid, at = uid[keep], at[keep]
+            status = [s for s, k in zip(status, keep) if k]
+        state.update((uid.tolist(), at.tolist(), status))
+        starts = np.flatnonzero(np.concatenate(([True], np.diff(at) > gap_us)))
+        ends = np.concatenate((starts[1:], [len(at)])) - 1
+        yield pd.DataFrame(
+            {
+                "order_id": [order_id] * len(starts),
+                "start_us": at[starts],
+                "end_us": at[ends],
+                "changes": (ends - starts + 1).astype(np.int64),
+                "last_status": [status[i] for i in ends],
+            }
+        )
+
     slim = updates.select("order_id", "update_id", "order_status", F.unix_micros("changed_at").alias("changed_us"))
     return slim.groupBy("order_id").applyInPandasWithState(
-        _order_sessions, _SESSION_OUT, _SESSION_STATE, "update", GroupStateTimeout.NoTimeout
+        sessions_of_order, _SESSION_OUT, _SESSION_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
 
