@@ -19,7 +19,7 @@ from ordermart.plans.gold import gold_delivery_performance, gold_sales_by_catego
 from ordermart.plans.silver import silver_order_items, silver_orders, silver_products, silver_reviews
 from ordermart.session import checkpoint_root, tune
 from ordermart.sources.raw import BRONZE_SOURCES, read_source, stamp_load_time
-from ordermart.sources.tables import Layer
+from ordermart.sources.tables import Layer, replace_tables
 
 BRONZE_PREFIX = "tbl_"
 LAYERS = ("bronze", "silver", "gold")
@@ -55,12 +55,10 @@ def bronze_ingest(
 ) -> DataFrame:
     """Load each raw source, untouched, into ``tbl_<source>`` with one load time per run."""
     stamp = loaded_at or spark.range(1).select(F.current_timestamp()).first()[0]
-    rows = []
-    for name in sources:
-        raw = as_text(read_source(spark, root, name, fmt))
-        read = raw.count()
-        written = bronze.replace(stamp_load_time(raw, at=stamp), BRONZE_PREFIX + name)
-        rows.append((BRONZE_PREFIX + name, read, written))
+    raw = {BRONZE_PREFIX + name: as_text(read_source(spark, root, name, fmt)) for name in sources}
+    read = {name: df.count() for name, df in raw.items()}
+    written = replace_tables(bronze, {name: stamp_load_time(df, at=stamp) for name, df in raw.items()})
+    rows = [(name, read[name], written[name]) for name in raw]
     schema = "table_name string, rows_read bigint, rows_written bigint"
     return spark.createDataFrame(rows, schema)
 
@@ -83,8 +81,8 @@ def silver_tables(spark: SparkSession, bronze: Layer) -> dict[str, DataFrame]:
 
 def silver_refresh(spark: SparkSession, bronze: Layer, silver: Layer) -> DataFrame:
     """Rebuild the four silver tables from bronze, replacing earlier contents."""
-    counts = [(name, silver.replace(df, name)) for name, df in silver_tables(spark, bronze).items()]
-    return spark.createDataFrame(counts, _COUNT_SCHEMA)
+    counts = replace_tables(silver, silver_tables(spark, bronze))
+    return spark.createDataFrame(list(counts.items()), _COUNT_SCHEMA)
 
 
 def gold_tables(spark: SparkSession, silver: Layer, min_orders: int = 20) -> dict[str, DataFrame]:
@@ -99,8 +97,8 @@ def gold_tables(spark: SparkSession, silver: Layer, min_orders: int = 20) -> dic
 
 def gold_refresh(spark: SparkSession, silver: Layer, gold: Layer, min_orders: int = 20) -> DataFrame:
     """Rebuild the three gold tables from silver, replacing earlier contents."""
-    counts = [(name, gold.replace(df, name)) for name, df in gold_tables(spark, silver, min_orders).items()]
-    return spark.createDataFrame(counts, _COUNT_SCHEMA)
+    counts = replace_tables(gold, gold_tables(spark, silver, min_orders))
+    return spark.createDataFrame(list(counts.items()), _COUNT_SCHEMA)
 
 
 def raw_to_gold_refresh(

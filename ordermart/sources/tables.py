@@ -10,6 +10,8 @@ Staging also allows a table to be rebuilt from its own rows.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +60,20 @@ class Layer:
         return spark.read.table(target).count()
 
 
+def replace_tables(layer: Layer, tables: Mapping[str, DataFrame], parallel: int = 4) -> dict[str, int]:
+    """Replace several independent tables of one layer; returns their row counts.
+
+    The writes are submitted from a few threads, so Spark runs their jobs side by
+    side instead of one after another; each table still goes through staging.
+    """
+    if not tables:
+        return {}
+    layer.create(next(iter(tables.values())).sparkSession)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+        futures = {name: pool.submit(layer.replace, df, name) for name, df in tables.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def overwrite_table(df: DataFrame, layer: Layer, name: str) -> int:
     """Create or fully replace a layer table; returns its row count."""
     return layer.replace(df, name)
