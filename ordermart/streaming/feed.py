@@ -92,7 +92,8 @@ def status_counts_hourly(updates: DataFrame) -> DataFrame:
     """
     distinct = updates.withWatermark("changed_at", LATE_ARRIVAL).dropDuplicates(["update_id", "changed_at"])
     counts = distinct.groupBy(
-        F.window("changed_at", "1 hour").alias("w"), F.lower(F.trim("order_status")).alias("status")
+        F.window("changed_at", "1 hour").alias("w"),
+        F.lower(F.regexp_replace("order_status", r"^\s+|\s+$", "")).alias("status"),
     ).agg(F.count(F.lit(1)).alias("changes"))
     return counts.select(F.col("w.start").alias("window_start"), "status", "changes")
 
