@@ -145,7 +145,9 @@ def read_text_csv(spark: SparkSession, path: str, columns: tuple[str, ...] | Non
 
 
 def read_updates(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(source_path(root, "order_updates"))
+    """The change feed with its declared types; clocks become session-zone timestamps."""
+    feed = spark.read.parquet(source_path(root, "order_updates"))
+    return feed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in UPDATE_SCHEMA.fields])
 
 
 class Sources:
