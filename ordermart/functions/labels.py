@@ -82,3 +82,23 @@ def seller_tier(
         ],
         default="regular",
     )
+
+
+def late_flag(delay_days: Column | str) -> Column:
+    """True when the delay is above 0 days; false otherwise, also when unknown."""
+    return F.coalesce(_col(delay_days) > 0, F.lit(False))
+
+
+def has_comment(message: Column | str) -> Column:
+    """True for any non-NULL message, even an empty or blank one."""
+    return _col(message).isNotNull()
+
+
+def bracketed_set(values: Column | str) -> Column:
+    """A set of texts, sorted ascending, written as ``[a, b]`` (``[]`` when empty)."""
+    return F.array_sort(_col(values)).cast("string")
+
+
+def segment_code(*parts: Column | str) -> Column:
+    """Group numbers joined by '-', for example '1-4-4'."""
+    return F.concat_ws("-", *[_col(p) for p in parts])

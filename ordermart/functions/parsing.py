@@ -72,3 +72,20 @@ def is_plain_number(c: Column | str) -> Column:
 def month_of(ts: Column | str) -> Column:
     """Calendar month as ``yyyy-MM`` text."""
     return F.date_format(_col(ts), "yyyy-MM")
+
+
+def conform_columns(df, spec: dict[str, tuple[str, str]]):
+    """Select, rename and type columns in one projection.
+
+    ``spec`` maps each output name to (source column, type), the type being
+    'string', 'int', 'double', 'decimal' or 'timestamp'; conversions are the
+    strict ones above, so anything malformed becomes NULL.
+    """
+    convert = {
+        "string": _col,
+        "int": parse_int,
+        "double": parse_double,
+        "decimal": parse_decimal,
+        "timestamp": parse_timestamp,
+    }
+    return df.select(*[convert[kind](source).alias(name) for name, (source, kind) in spec.items()])

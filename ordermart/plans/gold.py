@@ -27,6 +27,11 @@ DELIVERED = "delivered"
 MIN_SELLER_ORDERS = 20
 
 
+def filter_delivered(df: DataFrame) -> DataFrame:
+    """Rows whose order status is exactly 'delivered' (case and spaces matter)."""
+    return df.where(F.col("order_status") == DELIVERED)
+
+
 def delivered_sales_lines(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """Items with their English category and order, only for orders whose status is
     exactly 'delivered'. A product missing from products gives a NULL category.
@@ -35,7 +40,7 @@ def delivered_sales_lines(items: DataFrame, products: DataFrame, orders: DataFra
     the order scan and the join only sees delivered orders.
     """
     cats = products.select("product_id", "product_category_name_english")
-    delivered = orders.where(F.col("order_status") == DELIVERED).drop("order_status")
+    delivered = filter_delivered(orders).drop("order_status")
     with_cat = lookup_join(items, cats, "product_id", "left")
     return with_cat.join(delivered, "order_id", "inner")
 

@@ -10,13 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.labels import sentiment_bucket
-from ordermart.functions.parsing import (
-    parse_decimal,
-    parse_double,
-    parse_int,
-    parse_timestamp,
-)
+from ordermart.functions.labels import bracketed_set, has_comment, late_flag, sentiment_bucket
+from ordermart.functions.parsing import conform_columns, parse_decimal, parse_int, parse_timestamp
 from ordermart.operators.joins import lookup_join
 from ordermart.session import tune
 from ordermart.sources.raw import Sources
@@ -87,7 +82,7 @@ def payment_rollup(payments: DataFrame) -> DataFrame:
     return payments.groupBy("order_id").agg(
         F.sum(parse_decimal("payment_value")).alias("total_payment_decimal"),
         F.max(parse_int("payment_installments")).alias("max_installments"),
-        F.array_sort(F.collect_set("payment_type")).cast("string").alias("payment_types_used"),
+        bracketed_set(F.collect_set("payment_type")).alias("payment_types_used"),
     )
 
 
@@ -108,7 +103,7 @@ def order_facts(orders: DataFrame) -> DataFrame:
         "order_status",
         parse_timestamp("order_purchase_timestamp").alias("order_purchase_timestamp"),
         delay.alias("delivery_delay_days"),
-        F.coalesce(delay > 0, F.lit(False)).alias("is_late"),
+        late_flag(delay).alias("is_late"),
     )
 
 
@@ -135,15 +130,18 @@ def silver_orders(orders: DataFrame, customers: DataFrame, payments: DataFrame)
 # ---------------------------------------------------------------- order items
 
 
+ORDER_LINE_TYPES = {
+    "order_id": ("order_id", "string"),
+    "order_item_id": ("order_item_id", "int"),
+    "product_id": ("product_id", "string"),
+    "price": ("price", "double"),
+    "freight_value": ("freight_value", "double"),
+    "seller_id": ("seller_id", "string"),
+}
+
+
 def typed_order_lines(lines: DataFrame) -> DataFrame:
-    return lines.select(
-        "order_id",
-        parse_int("order_item_id").alias("order_item_id"),
-        "product_id",
-        parse_double("price").alias("price"),
-        parse_double("freight_value").alias("freight_value"),
-        "seller_id",
-    )
+    return conform_columns(lines, ORDER_LINE_TYPES)
 
 
 def silver_order_items(lines: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -174,13 +172,11 @@ def silver_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         weight.alias("product_weight_g"),
         volume.alias("product_volume_cm3"),
     )
-    joined = lookup_join(typed, names, "product_category_name", "left")
+    joined = fill_category_defaults(lookup_join(typed, names, "product_category_name", "left"))
     return joined.select(
         "product_id",
-        F.coalesce("product_category_name", F.lit(UNKNOWN_CATEGORY)).alias("product_category_name"),
-        F.coalesce("product_category_name_english", F.lit(UNKNOWN_CATEGORY_ENGLISH)).alias(
-            "product_category_name_english"
-        ),
+        "product_category_name",
+        "product_category_name_english",
         "product_name_length",
         "product_description_length",
         "product_photos_qty",
@@ -192,6 +188,18 @@ def silver_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
+def fill_category_defaults(products: DataFrame) -> DataFrame:
+    """A missing local category becomes 'desconhecido', a missing English name 'unknown'."""
+    return products.withColumns(
+        {
+            "product_category_name": F.coalesce("product_category_name", F.lit(UNKNOWN_CATEGORY)),
+            "product_category_name_english": F.coalesce(
+                "product_category_name_english", F.lit(UNKNOWN_CATEGORY_ENGLISH)
+            ),
+        }
+    )
+
+
 def product_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     """product_id with its English category, as silver products gives it."""
     return silver_products(products, categories).select("product_id", "product_category_name_english")
@@ -217,7 +225,7 @@ def silver_reviews(reviews: DataFrame) -> DataFrame:
         created.alias("review_creation_date"),
         answered.alias("review_answer_timestamp"),
         sentiment_bucket(score).alias("sentiment_bucket"),
-        F.col("review_comment_message").isNotNull().alias("has_comment"),
+        has_comment("review_comment_message").alias("has_comment"),
         F.timestamp_diff("HOUR", created, answered).alias("response_time_hours"),
     )
 
