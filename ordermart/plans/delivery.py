@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.metrics import count_if, exact_sum_decimal, ratio
 from ordermart.functions.parsing import month_of, parse_timestamp
 from ordermart.operators.joins import lookup_join
-from ordermart.operators.quantiles import nearest_rank_position, values_at_positions
+from ordermart.operators.quantiles import lower_median_position, nearest_rank_position, values_at_positions
 from ordermart.operators.ranking import rank_bounded
 from ordermart.plans.analysis import delayed_orders_with_reviews, satisfaction_by
 from ordermart.plans.gold import DELIVERED, punctuality_totals
@@ -178,6 +178,48 @@ def delay_vs_satisfaction_by_state(orders: DataFrame, reviews: DataFrame) -> Dat
     return satisfaction_by(rows, ["customer_state", "delay_range"])
 
 
+def order_cycle_times(orders: DataFrame) -> DataFrame:
+    """Lower-median whole hours of each fulfilment step, per purchase month.
+
+    Steps: purchase to approval, approval to carrier hand-off, hand-off to
+    delivery; a step counts when both of its times are valid. Medians come from
+    per-(month, hours) counts, so a busy month costs no more than its distinct
+    values.
+    """
+    stamps = orders.select(
+        parse_timestamp("order_purchase_timestamp").alias("p"),
+        parse_timestamp("order_approved_at").alias("a"),
+        parse_timestamp("order_delivered_carrier_date").alias("c"),
+        parse_timestamp("order_delivered_customer_date").alias("d"),
+    ).where(F.col("p").isNotNull())
+    steps = stamps.select(
+        month_of("p").alias("month"),
+        F.timestamp_diff("HOUR", F.col("p"), F.col("a")).alias("approval_hours"),
+        F.timestamp_diff("HOUR", F.col("a"), F.col("c")).alias("carrier_hours"),
+        F.timestamp_diff("HOUR", F.col("c"), F.col("d")).alias("delivery_hours"),
+    )
+    totals = steps.groupBy("month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("approval_hours").alias("approved"),
+        F.count("carrier_hours").alias("handed_over"),
+        F.count("delivery_hours").alias("delivered"),
+    )
+    out = totals
+    for step in ("approval_hours", "carrier_hours", "delivery_hours"):
+        medians = values_at_positions(steps, ["month"], step, {"median_" + step: lower_median_position})
+        out = out.join(medians, "month", "left")
+    return out.select(
+        "month",
+        "orders",
+        "approved",
+        "handed_over",
+        "delivered",
+        "median_approval_hours",
+        "median_carrier_hours",
+        "median_delivery_hours",
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -224,3 +266,7 @@ def order_status_funnel_by_month_job(spark: SparkSession, root: str) -> DataFram
 def delay_vs_satisfaction_by_state_job(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(tune(spark), root)
     return delay_vs_satisfaction_by_state(_orders(src), silver_reviews(src.order_reviews))
+
+
+def order_cycle_times_job(spark: SparkSession, root: str) -> DataFrame:
+    return order_cycle_times(Sources(tune(spark), root).shop_orders)

@@ -239,6 +239,26 @@ def seller_churn(lines: DataFrame, orders: DataFrame, window_days: int = 90) ->
     )
 
 
+# Statuses that mean an order was not fulfilled, exactly as written.
+UNFULFILLED = ("canceled", "unavailable")
+
+
+def seller_cancellation_rate(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller: orders, orders that ended canceled or unavailable, and their share.
+
+    Lines are reduced to distinct (seller, order) pairs before meeting the orders.
+    """
+    pairs = lines.select("seller_id", "order_id").distinct()
+    status = orders.select("order_id", "order_status")
+    joined = pairs.join(status, "order_id", "inner")
+    lost = F.col("order_status").isin(*UNFULFILLED)
+    return joined.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        count_if(lost).alias("unfulfilled_orders"),
+        ratio(count_if(lost), F.count(F.lit(1))).alias("unfulfilled_rate"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -294,3 +314,8 @@ def freight_share_by_category_job(spark: SparkSession, root: str) -> DataFrame:
 def seller_churn_job(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(tune(spark), root)
     return seller_churn(typed_order_lines(src.order_lines), order_facts(src.shop_orders))
+
+
+def seller_cancellation_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(tune(spark), root)
+    return seller_cancellation_rate(src.order_lines, src.shop_orders)

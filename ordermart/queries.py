@@ -102,4 +102,6 @@ QUERIES: dict[str, Job] = {
     "review_text_sentiment_model": models.review_text_sentiment_model_job,
     "delivery_days_model": models.delivery_days_model_job,
     "kmeans_customer_segments": models.kmeans_customer_segments_job,
+    "order_cycle_times": delivery.order_cycle_times_job,
+    "seller_cancellation_rate": sales.seller_cancellation_rate_job,
 }
