@@ -8,7 +8,6 @@ fresh private folder, which is what tests use.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -78,16 +77,3 @@ def materialize(df: DataFrame) -> DataFrame:
     path = scratch_path(spark, "stage")
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)

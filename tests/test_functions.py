@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.labels import delay_range, seller_tier, sentiment_bucket
 from ordermart.functions.metrics import rounded_percent, rounded_rate
-from ordermart.functions.parsing import parse_double, parse_int, parse_timestamp
+from ordermart.functions.parsing import parse_double, parse_first_timestamp, parse_int, parse_timestamp
 
 
 def _one_col(spark, values, expr):
@@ -72,3 +72,12 @@ def test_rates_round_half_up_and_divide_before_scaling(spark):
     df = spark.createDataFrame([(23, 40), (23, 160), (1, 0), (2, 3)], "a long, b long")
     got = df.select(rounded_rate("a", "b"), rounded_percent("a", "b")).collect()
     assert [tuple(r) for r in got] == [(0.58, 57.5), (0.14, 14.37), (None, None), (0.67, 66.67)]
+
+
+def test_first_fitting_layout_wins(spark):
+    got = _one_col(
+        spark,
+        ["2018-01-02 03:04:05", "02/01/2018 03:04", "2018-01-02"],
+        lambda c: parse_first_timestamp(c, ("yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy HH:mm")),
+    )
+    assert [g.isoformat() if g else None for g in got] == ["2018-01-02T03:04:05", "2018-01-02T03:04:00", None]
