@@ -49,11 +49,21 @@ def connected_components(inc: DataFrame) -> DataFrame:
             return labels
 
 
+def chebyshev_weights(rho: float):
+    """Over-relaxation factors of the Chebyshev semi-iterative method for spectra in [-rho, rho]."""
+    omega = 1.0
+    yield omega
+    omega = 1.0 / (1.0 - rho * rho / 2.0)
+    while True:
+        yield omega
+        omega = 1.0 / (1.0 - rho * rho * omega / 4.0)
+
+
 def copurchase_pagerank(
     inc: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-10,
-    rounds_per_stage: int = 20,
+    tolerance: float = 1e-11,
+    rounds_per_stage: int = 8,
 ) -> DataFrame:
     """PageRank on the weighted co-purchase graph, from the incidence alone.
 
@@ -64,43 +74,45 @@ def copurchase_pagerank(
         x(u) = PR(u) / W(u),  S_o = sum of x over the products of o.
 
     Only orders with two or more products matter; nodes are the products in
-    such orders. One round joins the ranks to the incidence once, sums x per
-    order with a window and sums (S_o - x) per product. Rounds run in stages of
-    ``rounds_per_stage``; each stage is written out and checked, and the loop
-    stops when a round changes the ranks by less than ``tolerance`` in L1
-    (the update is a contraction, so this always ends).
+    such orders. Because the weights are symmetric, the update's matrix has
+    real eigenvalues in [-d, d], so the Chebyshev semi-iterative method reaches
+    the same fixed point in about a third of the rounds plain power iteration
+    needs (rate about 0.56 instead of 0.85 per round for d = 0.85).
+
+    One round joins the state (current and previous ranks) to the incidence
+    once, sums x per order with a window and sums (S_o - x) per product; the
+    previous ranks travel through the same aggregation. Rounds run in stages
+    of ``rounds_per_stage``; each stage is written out and stops the loop once
+    a round changes the ranks by less than ``tolerance`` in L1.
     """
     sizes = inc.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
     multi = inc.join(sizes.where("_size >= 2"), "order_id")
     nodes = materialize(multi.groupBy("node").agg(F.sum(F.col("_size") - 1).alias("weight")))
-    # Kept in memory across rounds and partitioned by node like the ranks, so
-    # joining the ranks needs no shuffle of the edges; lost blocks are re-read
-    # from the written stage.
-    edges = materialize(multi.select("order_id", "node").join(nodes, "node"))
-    edges = edges.repartition("node").cache()
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("pagerank"))
+    # Kept in memory across rounds; lost blocks are re-read from the written stage.
+    edges = materialize(multi.select("order_id", "node").join(nodes, "node")).cache()
     base = (1.0 - damping) / n
     per_order = Window.partitionBy("order_id")
 
-    def step(pr: DataFrame) -> DataFrame:
-        x = edges.join(pr, "node").withColumn("x", F.col("pagerank") / F.col("weight"))
+    def step(state: DataFrame, omega: float) -> DataFrame:
+        x = edges.join(state, "node").withColumn("x", F.col("cur") / F.col("weight"))
         spread = x.withColumn("c", F.sum("x").over(per_order) - F.col("x"))
-        return spread.groupBy("node").agg((F.lit(base) + F.lit(damping) * F.sum("c")).alias("pagerank"))
+        summed = spread.groupBy("node").agg(
+            F.sum("c").alias("s"), F.max("cur").alias("cur"), F.max("prev").alias("prev")
+        )
+        updated = F.lit(base) + F.lit(damping) * F.col("s")
+        relaxed = F.lit(omega) * (updated - F.col("prev")) + F.col("prev")
+        return summed.select("node", relaxed.alias("cur"), F.col("cur").alias("prev"))
 
-    pr = materialize(nodes.select("node", F.lit(1.0 / n).alias("pagerank")))
+    weights = chebyshev_weights(damping)
+    state = materialize(nodes.select("node", F.lit(1.0 / n).alias("cur"), F.lit(1.0 / n).alias("prev")))
     while True:
-        for _ in range(rounds_per_stage - 1):
-            pr = step(pr)
-        previous = materialize(pr)
-        current = materialize(step(previous))
-        delta = (
-            current.join(previous.withColumnRenamed("pagerank", "_old"), "node")
-            .agg(F.sum(F.abs(F.col("pagerank") - F.col("_old"))))
-            .first()[0]
-        )
-        pr = current
+        for _ in range(rounds_per_stage):
+            state = step(state, next(weights))
+        state = materialize(state)
+        delta = state.agg(F.sum(F.abs(F.col("cur") - F.col("prev")))).first()[0]
         if delta is None or delta < tolerance:
             edges.unpersist()
-            return pr
+            return state.select("node", F.col("cur").alias("pagerank"))
