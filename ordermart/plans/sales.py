@@ -25,7 +25,7 @@ from ordermart.sources.raw import Sources
 CATEGORY = "product_category_name_english"
 
 
-def _delivered_lines(src: Sources, with_state: bool = False) -> DataFrame:
+def delivered_lines(src: Sources, with_state: bool = False) -> DataFrame:
     """Delivered lines with English category, purchase time (and customer state)."""
     if with_state:
         orders = silver_orders(src.shop_orders, src.shop_customers, src.order_payments)
@@ -270,37 +270,37 @@ def monthly_kpis_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_sales_by_category_job(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_sales_by_category(_delivered_lines(Sources(tune(spark), root)))
+    return monthly_sales_by_category(delivered_lines(Sources(tune(spark), root)))
 
 
 def category_mom_growth_job(spark: SparkSession, root: str) -> DataFrame:
-    return category_mom_growth(_delivered_lines(Sources(tune(spark), root)))
+    return category_mom_growth(delivered_lines(Sources(tune(spark), root)))
 
 
 def category_sales_by_customer_state_job(spark: SparkSession, root: str) -> DataFrame:
-    return category_sales_by_customer_state(_delivered_lines(Sources(tune(spark), root), with_state=True))
+    return category_sales_by_customer_state(delivered_lines(Sources(tune(spark), root), with_state=True))
 
 
 def top_products_per_category_job(spark: SparkSession, root: str) -> DataFrame:
-    return top_products_per_category(_delivered_lines(Sources(tune(spark), root)))
+    return top_products_per_category(delivered_lines(Sources(tune(spark), root)))
 
 
-def _delivered_items(src: Sources) -> DataFrame:
+def delivered_items(src: Sources) -> DataFrame:
     delivered = order_facts(src.shop_orders).where(F.col("order_status") == DELIVERED)
     items = silver_order_items(src.order_lines, src.sellers)
     return items.join(delivered.select("order_id", "order_purchase_timestamp"), "order_id", "inner")
 
 
 def top_sellers_per_state_job(spark: SparkSession, root: str) -> DataFrame:
-    return top_sellers_per_state(_delivered_items(Sources(tune(spark), root)))
+    return top_sellers_per_state(delivered_items(Sources(tune(spark), root)))
 
 
 def seller_monthly_revenue_job(spark: SparkSession, root: str) -> DataFrame:
-    return seller_monthly_revenue(_delivered_items(Sources(tune(spark), root)))
+    return seller_monthly_revenue(delivered_items(Sources(tune(spark), root)))
 
 
 def seller_state_revenue_share_job(spark: SparkSession, root: str) -> DataFrame:
-    return seller_state_revenue_share(_delivered_items(Sources(tune(spark), root)))
+    return seller_state_revenue_share(delivered_items(Sources(tune(spark), root)))
 
 
 def price_dispersion_by_product_job(spark: SparkSession, root: str) -> DataFrame:
@@ -308,7 +308,7 @@ def price_dispersion_by_product_job(spark: SparkSession, root: str) -> DataFrame
 
 
 def freight_share_by_category_job(spark: SparkSession, root: str) -> DataFrame:
-    return freight_share_by_category(_delivered_lines(Sources(tune(spark), root)))
+    return freight_share_by_category(delivered_lines(Sources(tune(spark), root)))
 
 
 def seller_churn_job(spark: SparkSession, root: str) -> DataFrame:

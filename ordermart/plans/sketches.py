@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.joins import fits_broadcast
 from ordermart.plans.delivery import delivery_days
-from ordermart.plans.sales import CATEGORY, _delivered_lines
+from ordermart.plans.sales import CATEGORY, delivered_lines
 from ordermart.session import materialize, tune
 from ordermart.sources.raw import Sources
 
@@ -72,7 +72,7 @@ def heavy_hitter_products(lines: DataFrame, share: float = HEAVY_SHARE) -> DataF
 
 
 def approx_distinct_buyers_by_category_job(spark: SparkSession, root: str) -> DataFrame:
-    return approx_distinct_buyers(_delivered_lines(Sources(tune(spark), root), with_state=True))
+    return approx_distinct_buyers(delivered_lines(Sources(tune(spark), root), with_state=True))
 
 
 def approx_delivery_days_quantiles_job(spark: SparkSession, root: str) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from ordermart.plans import models, sketches
 from ordermart.plans.delivery import delivery_days
-from ordermart.plans.sales import _delivered_lines
+from ordermart.plans.sales import delivered_lines
 from ordermart.sources.raw import Sources
 
 
 def test_distinct_buyers_within_bounds(spark, sf001):
-    lines = _delivered_lines(Sources(spark, sf001), with_state=True)
+    lines = delivered_lines(Sources(spark, sf001), with_state=True)
     got = {r[0]: r[1] for r in sketches.approx_distinct_buyers(lines).collect()}
     exact = {
         r[0]: r[1]
