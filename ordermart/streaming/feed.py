@@ -119,15 +119,22 @@ def arrival_lateness(updates: DataFrame) -> DataFrame:
     return counts.select(F.col("w.start").alias("window_start"), "records", "late_records", "max_lateness_seconds")
 
 
-_SESSION_STATE = "update_ids array<bigint>, changed_us array<bigint>, statuses array<string>"
-_SESSION_OUT = "order_id string, start_us bigint, end_us bigint, changes bigint, last_status string"
+_SESSION_STATE = "lifetime bigint, update_ids array<bigint>, changed_us array<bigint>, statuses array<string>"
+_SESSION_OUT = "order_id string, lifetime bigint, start_us bigint, end_us bigint, changes bigint, last_status string"
+# Sink key of session snapshots: an order's sessions are replaced per state lifetime.
+SESSION_KEY = ("order_id", "lifetime")
 
 
 def order_activity_sessions(updates: DataFrame) -> DataFrame:
     """All sessions of each order touched by a micro-batch (update mode).
 
     An order's records are few, so its state is a short list; the output
-    replaces all earlier sessions of that order in a keyed snapshot sink. The
+    replaces all earlier sessions of that order in a keyed snapshot sink.
+    Records arrive at most 30 days late (the watermark), so an order's state
+    is dropped once the watermark passes its last change plus the session
+    gap: no admissible record could still join or extend its sessions. A later
+    record starts a new state lifetime, whose sessions are kept under their own
+    sink key (``SESSION_KEY``), so the final sessions of the old one stay. The
     per-order function is defined here so that it travels to the Python
     workers with its code, whatever is installed there.
     """
@@ -135,10 +142,15 @@ def order_activity_sessions(updates: DataFrame) -> DataFrame:
 
     def sessions_of_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         """Keep an order's distinct records in state and emit all of its sessions again."""
+        if state.hasTimedOut:
+            # No record can arrive any more that would change this order's sessions.
+            state.remove()
+            return
         (order_id,) = key
         ids, times, statuses = [], [], []
+        lifetime = None
         if state.exists:
-            old_ids, old_times, old_statuses = state.get
+            lifetime, old_ids, old_times, old_statuses = state.get
             ids.extend(old_ids)
             times.extend(old_times)
             statuses.extend(old_statuses)
@@ -157,12 +169,17 @@ def order_activity_sessions(updates: DataFrame) -> DataFrame:
             # A replay repeats the whole record, so equal ids sit next to each other.
             uid, at = uid[keep], at[keep]
             status = [s for s, k in zip(status, keep) if k]
-        state.update((uid.tolist(), at.tolist(), status))
+        if lifetime is None:
+            lifetime = int(uid.min())
+        state.update((lifetime, uid.tolist(), at.tolist(), status))
+        quiet_after_ms = int(at[-1] // 1000) + gap_us // 1000
+        state.setTimeoutTimestamp(max(quiet_after_ms, state.getCurrentWatermarkMs() + 1))
         starts = np.flatnonzero(np.concatenate(([True], np.diff(at) > gap_us)))
         ends = np.concatenate((starts[1:], [len(at)])) - 1
         yield pd.DataFrame(
             {
                 "order_id": [order_id] * len(starts),
+                "lifetime": [lifetime] * len(starts),
                 "start_us": at[starts],
                 "end_us": at[ends],
                 "changes": (ends - starts + 1).astype(np.int64),
@@ -170,9 +187,11 @@ def order_activity_sessions(updates: DataFrame) -> DataFrame:
             }
         )
 
-    slim = updates.select("order_id", "update_id", "order_status", F.unix_micros("changed_at").alias("changed_us"))
+    slim = updates.withWatermark("changed_at", LATE_ARRIVAL).select(
+        "order_id", "update_id", "order_status", "changed_at", F.unix_micros("changed_at").alias("changed_us")
+    )
     return slim.groupBy("order_id").applyInPandasWithState(
-        sessions_of_order, _SESSION_OUT, _SESSION_STATE, "update", GroupStateTimeout.NoTimeout
+        sessions_of_order, _SESSION_OUT, _SESSION_STATE, "update", GroupStateTimeout.EventTimeTimeout
     )
 
 

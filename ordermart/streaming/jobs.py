@@ -67,7 +67,7 @@ def stream_arrival_lateness_job(spark: SparkSession, root: str) -> DataFrame:
 def stream_order_activity_sessions_job(spark: SparkSession, root: str) -> DataFrame:
     tune(spark)
     work = scratch_path(spark, "activity-sessions")
-    sink = KeyedSnapshotSink(f"{work}/table", ["order_id"])
+    sink = KeyedSnapshotSink(f"{work}/table", feed.SESSION_KEY)
     sessions = feed.order_activity_sessions(feed.read_updates_stream(spark, updates_glob(root)))
     feed.write_snapshots(sessions, sink, f"{work}/checkpoint")
     return feed.sessions_from_snapshot(sink.read(spark))

@@ -97,7 +97,7 @@ def test_sessions_merge_when_late_records_fill_a_gap(spark):
         full.write.parquet(os.path.join(folder, f"b{i}"))
     stream_dir = _arrived(folder, 1)
     work = tempfile.mkdtemp(prefix="sess-work-")
-    sink = KeyedSnapshotSink(os.path.join(work, "t"), ["order_id"])
+    sink = KeyedSnapshotSink(os.path.join(work, "t"), feed.SESSION_KEY)
     sessions = feed.order_activity_sessions(feed.read_updates_stream(spark, stream_dir))
     feed.write_snapshots(sessions, sink, os.path.join(work, "c"))
     assert feed.sessions_from_snapshot(sink.read(spark)).count() == 2
@@ -108,3 +108,51 @@ def test_sessions_merge_when_late_records_fill_a_gap(spark):
     feed.write_snapshots(sessions, sink, os.path.join(work, "c"))
     (s,) = feed.sessions_from_snapshot(sink.read(spark)).collect()
     assert (s.changes, s.last_status) == (3, "shipped")
+
+
+def _write_records(spark, folder, name, records):
+    """Write made-up change records (update_id, order_id, status, changed_at) as one feed file."""
+    df = spark.createDataFrame(
+        records, "update_id long, order_id string, order_status string, changed_at string"
+    )
+    full = df.select(
+        *[
+            (
+                F.col(f.name).cast(f.dataType)
+                if f.name in df.columns
+                else F.col("changed_at").cast("timestamp")
+                if f.name == "received_at"
+                else F.lit(None).cast(f.dataType)
+            ).alias(f.name)
+            for f in UPDATE_SCHEMA.fields
+        ]
+    )
+    full.write.parquet(os.path.join(folder, name))
+
+
+def test_sessions_survive_expired_order_state(spark):
+    # Made-up feed: order o goes quiet, another order moves the watermark far ahead,
+    # then o changes again; o's first session must stay next to its new one.
+    folder = tempfile.mkdtemp(prefix="expiry-")
+    _write_records(spark, folder, "b0", [(1, "o", "created", "2018-01-01 00:00:00"), (10, "p", "created", "2018-01-01 00:00:00")])
+    _write_records(spark, folder, "b1", [(11, "p", "shipped", "2018-03-15 00:00:00")])
+    _write_records(spark, folder, "b2", [(2, "o", "shipped", "2018-03-16 00:00:00")])
+    work = tempfile.mkdtemp(prefix="expiry-work-")
+    sink = KeyedSnapshotSink(os.path.join(work, "t"), feed.SESSION_KEY)
+    stream_dir = tempfile.mkdtemp(prefix="expiry-stream-")
+    for name in ("b0", "b1", "b2"):
+        for f in os.listdir(os.path.join(folder, name)):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(folder, name, f), os.path.join(stream_dir, f"{name}-{f}"))
+        sessions = feed.order_activity_sessions(feed.read_updates_stream(spark, stream_dir))
+        feed.write_snapshots(sessions, sink, os.path.join(work, "c"))
+    got = sorted(
+        (r.order_id, r.session_start.isoformat(), r.changes)
+        for r in feed.sessions_from_snapshot(sink.read(spark)).collect()
+    )
+    assert got == [
+        ("o", "2018-01-01T00:00:00", 1),
+        ("o", "2018-03-16T00:00:00", 1),
+        ("p", "2018-01-01T00:00:00", 1),
+        ("p", "2018-03-15T00:00:00", 1),
+    ]
