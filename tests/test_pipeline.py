@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart.plans.pipeline import BRONZE_PREFIX, bronze_ingest, gold_refresh, raw_to_gold_refresh, silver_refresh
 from ordermart.plans.silver import silver_orders
-from ordermart.sources.raw import read_text_csv
+from ordermart.sources.raw import SOURCE_COLUMNS, read_text_csv
 from ordermart.sources.tables import Layer
 
 from .compare import canonical
@@ -77,3 +77,25 @@ def test_refresh_is_repeatable_and_matches_direct_queries(spark, sf0001):
     assert canonical(stored.collect()) == canonical(direct.collect())
     assert first[("silver", "orders")] == src["shop_orders"].count()
     assert stored.where(F.col("order_id").isNull()).count() == 0
+
+
+def test_csv_exports_give_the_same_layers_as_parquet(spark, sf0001):
+    export = tempfile.mkdtemp(prefix="csv-export-")
+    for name in SOURCE_COLUMNS:
+        (
+            spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+            .write.option("header", True)
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(os.path.join(export, f"{name}.csv"))
+        )
+    from_csv = _layers("from_csv")
+    from_parquet = _layers("from_parquet")
+    csv_counts = {(r.layer, r.table_name): r.row_count for r in raw_to_gold_refresh(spark, export, from_csv, fmt="csv").collect()}
+    pq_counts = {(r.layer, r.table_name): r.row_count for r in raw_to_gold_refresh(spark, sf0001, from_parquet).collect()}
+    assert csv_counts == pq_counts
+    for layer, table in (("silver", "reviews"), ("silver", "orders"), ("gold", "seller_scorecard")):
+        a = from_csv[layer].read(spark, table)
+        b = from_parquet[layer].read(spark, table)
+        assert canonical(a.collect()) == canonical(b.collect()), table
