@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ordermart.operators.changes import distinct_changes, upsert_by_key, version_intervals
 from ordermart.plans.gold import gold_delivery_performance
 from ordermart.plans.silver import order_facts, silver_order_items
-from ordermart.session import scratch_path, tune
+from ordermart.session import run_tag, scratch_path, tune
 from ordermart.sources.raw import ORDER_COLUMNS, Sources
 from ordermart.sources.tables import Layer
 
@@ -110,7 +110,7 @@ def refresh_delivery_performance(
 def orders_upsert_merge_job(spark: SparkSession, root: str) -> DataFrame:
     """Copy the orders into a fresh table, merge the feed into it, return the table."""
     src = Sources(tune(spark), root)
-    layer = Layer("orders_merge_" + _run_tag(), location=scratch_path(spark, "orders-merge"))
+    layer = Layer("orders_merge_" + run_tag(), location=scratch_path(spark, "orders-merge"))
     layer.replace(src.shop_orders.select(*ORDER_COLUMNS), "orders")
     apply_updates_to_table(spark, layer, "orders", src.order_updates)
     return layer.read(spark, "orders").select(*MERGED_COLUMNS)
@@ -129,14 +129,8 @@ def order_status_history_job(spark: SparkSession, root: str) -> DataFrame:
 def incremental_delivery_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     """Store the orders, merge the feed in place, then replace delivery performance."""
     src = Sources(tune(spark), root)
-    layer = Layer("delivery_refresh_" + _run_tag(), location=scratch_path(spark, "delivery-refresh"))
+    layer = Layer("delivery_refresh_" + run_tag(), location=scratch_path(spark, "delivery-refresh"))
     layer.replace(src.shop_orders.select(*ORDER_COLUMNS), "orders")
     return refresh_delivery_performance(
         spark, layer, "orders", src.order_updates, src.order_lines, src.sellers
     )
-
-
-def _run_tag() -> str:
-    import uuid
-
-    return uuid.uuid4().hex[:12]

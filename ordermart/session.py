@@ -59,6 +59,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def run_tag() -> str:
+    """A short unique name part for tables and schemas of one run."""
+    return uuid.uuid4().hex[:12]
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused location under the checkpoint folder for one run's tables."""
     root = checkpoint_root(spark)
