@@ -21,35 +21,32 @@ def upsert_by_key(
     key: str,
     columns: Sequence[str],
     version: Sequence[str] = ("changed_at", "update_id"),
-    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Apply ``changes`` to ``target``: new keys are inserted, existing keys take
     their newest change, untouched keys keep their row. Nothing is deleted.
 
-    Target rows rank below every change of their key. Target and changes are
-    unioned and reduced once per key, which is a single shuffle on the key.
-    ``keep`` lists change columns (for example the winning ``update_id``) that are
-    carried to the output, NULL for untouched rows.
+    Target rows may carry, in the ``version`` columns, the version of the change
+    they came from; rows without them (or with NULL there) rank below every
+    change. Target and changes are unioned and reduced once per key, a single
+    shuffle on the key, so batches can be applied in any order and any number
+    of times. Returns ``columns`` plus the winning ``version`` columns.
     """
-    carried = list(dict.fromkeys([*columns, *keep]))
-    base = target.select(
-        *[F.col(c) for c in columns],
-        *[F.lit(None).cast(changes.schema[c].dataType).alias(c) for c in keep if c not in columns],
-        F.lit(0).alias("_is_change"),
-        *[F.lit(None).cast(changes.schema[v].dataType).alias(f"_v_{v}") for v in version],
-    )
-    incoming = changes.select(
-        *[F.col(c) for c in carried],
-        F.lit(1).alias("_is_change"),
-        *[F.col(v).alias(f"_v_{v}") for v in version],
-    )
-    both = base.unionByName(incoming)
-    row = F.struct(*[F.col(c) for c in carried])
-    order = F.struct(F.col("_is_change"), *[F.col(f"_v_{v}") for v in version])
+    def versioned(df: DataFrame) -> DataFrame:
+        return df.select(
+            *[F.col(c) for c in columns],
+            *[
+                F.col(v) if v in df.columns else F.lit(None).cast(changes.schema[v].dataType).alias(v)
+                for v in version
+            ],
+        )
+
+    both = versioned(target).unionByName(versioned(changes))
+    row = F.struct(*[F.col(c) for c in [*columns, *version]])
+    order = F.struct(*[F.col(v) for v in version])
     return (
         both.groupBy(key)
         .agg(F.max_by(row, order).alias("_row"))
-        .select(key, *[F.col(f"_row.{c}").alias(c) for c in carried if c != key])
+        .select(key, *[F.col(f"_row.{c}").alias(c) for c in [*columns, *version] if c != key])
     )
 
 

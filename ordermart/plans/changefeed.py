@@ -22,6 +22,9 @@ from ordermart.sources.raw import ORDER_COLUMNS, Sources
 from ordermart.sources.tables import Layer
 
 MERGED_COLUMNS = (*ORDER_COLUMNS, "last_update_id")
+# A stored merged table also keeps when its winning change happened, so later
+# batches (of any age) are compared against it correctly.
+STORED_COLUMNS = (*MERGED_COLUMNS, "last_changed_at")
 SNAPSHOT_AS_OF = "2018-06-30 23:59:59"
 
 
@@ -29,17 +32,24 @@ def merge_order_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """Orders after applying the feed: one row per order id in either input.
 
     Changed orders take their newest change's eight columns; the rest keep
-    their row; ``last_update_id`` names the winning change (NULL if none).
+    their row; ``last_update_id`` names the winning change (NULL if none) and
+    ``last_changed_at`` its time. ``orders`` may itself be a merged table with
+    those two columns: its rows then keep their version against older changes.
     """
-    changes = updates.select(*ORDER_COLUMNS, "update_id", "changed_at")
-    merged = upsert_by_key(
-        orders.select(*ORDER_COLUMNS),
-        changes,
-        key="order_id",
-        columns=ORDER_COLUMNS,
-        keep=("update_id",),
+    target = orders.select(
+        *ORDER_COLUMNS,
+        *[
+            F.col(stored).alias(plain)
+            for stored, plain in (("last_update_id", "update_id"), ("last_changed_at", "changed_at"))
+            if stored in orders.columns
+        ],
+    )
+    merged = upsert_by_key(target, updates, key="order_id", columns=ORDER_COLUMNS)
+    return merged.select(
+        *ORDER_COLUMNS,
+        F.col("update_id").alias("last_update_id"),
+        F.col("changed_at").alias("last_changed_at"),
     )
-    return merged.withColumnRenamed("update_id", "last_update_id").select(*MERGED_COLUMNS)
 
 
 def orders_as_of(orders: DataFrame, updates: DataFrame, as_of: str | dt.datetime = SNAPSHOT_AS_OF) -> DataFrame:
@@ -49,7 +59,7 @@ def orders_as_of(orders: DataFrame, updates: DataFrame, as_of: str | dt.datetime
     into the merge.
     """
     cutoff = F.lit(str(as_of)).cast("timestamp")
-    return merge_order_updates(orders, updates.where(F.col("changed_at") <= cutoff))
+    return merge_order_updates(orders, updates.where(F.col("changed_at") <= cutoff)).select(*MERGED_COLUMNS)
 
 
 def order_status_history(updates: DataFrame) -> DataFrame:
@@ -70,7 +80,7 @@ def delivery_performance_after_merge(
     orders: DataFrame, updates: DataFrame, lines: DataFrame, sellers: DataFrame
 ) -> DataFrame:
     """Delivery performance over orders merged with the feed; equal to a full recomputation."""
-    merged = merge_order_updates(orders, updates).select(*ORDER_COLUMNS)
+    merged = merge_order_updates(orders, updates)
     return gold_delivery_performance(order_facts(merged), silver_order_items(lines, sellers))
 
 
@@ -83,7 +93,7 @@ def apply_updates_to_table(
     so a replayed feed leaves the table unchanged and a stop never leaves a
     half-merged table under the target name.
     """
-    current = layer.read(spark, table).select(*ORDER_COLUMNS)
+    current = layer.read(spark, table)
     return layer.replace(merge_order_updates(current, updates), table)
 
 

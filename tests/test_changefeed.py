@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ordermart.plans.changefeed import (
+    MERGED_COLUMNS,
     apply_updates_to_table,
     merge_order_updates,
     orders_as_of,
@@ -25,18 +26,20 @@ def test_feed_in_batches_any_order_and_twice_equals_one_merge(spark, sf001):
     src = Sources(spark, sf001)
     orders, updates = src.shop_orders, src.order_updates
     expected = canonical(merge_order_updates(orders, updates).collect())
-    layer = _layer("merge_batches")
-    layer.replace(orders.select(*ORDER_COLUMNS), "orders")
-    early = updates.where(F.col("received_at") < F.lit("2018-01-01").cast("timestamp"))
-    late = updates.where(F.col("received_at") >= F.lit("2018-01-01").cast("timestamp"))
-    for batch in (late, early, updates):
-        apply_updates_to_table(spark, layer, "orders", batch)
-    assert canonical(layer.read(spark, "orders").collect()) == expected
+    split = F.lit("2018-06-01").cast("timestamp")
+    newer = updates.where(F.col("changed_at") >= split)
+    older = updates.where(F.col("changed_at") < split)
+    for name, batches in (("newest_first", (newer, older, older)), ("in_order", (older, newer, updates))):
+        layer = _layer("merge_" + name)
+        layer.replace(orders.select(*ORDER_COLUMNS), "orders")
+        for batch in batches:
+            apply_updates_to_table(spark, layer, "orders", batch)
+        assert canonical(layer.read(spark, "orders").collect()) == expected, name
 
 
 def test_snapshot_after_last_change_equals_merge(spark, sf001):
     src = Sources(spark, sf001)
-    merged = canonical(merge_order_updates(src.shop_orders, src.order_updates).collect())
+    merged = canonical(merge_order_updates(src.shop_orders, src.order_updates).select(*MERGED_COLUMNS).collect())
     latest = src.order_updates.agg(F.max("changed_at")).first()[0]
     assert canonical(orders_as_of(src.shop_orders, src.order_updates, latest).collect()) == merged
 

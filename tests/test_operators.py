@@ -76,9 +76,11 @@ def test_upsert_is_idempotent_and_never_deletes(spark):
     ).withColumn("changed_at", F.col("changed_at").cast("timestamp"))
     once = upsert_by_key(target, changes, "k", ["k", "v"])
     twice = upsert_by_key(once, changes, "k", ["k", "v"])
+    # The stale change arrives on its own after the newer one: it must not win.
+    stale = upsert_by_key(once, changes.where("update_id = 9"), "k", ["k", "v"])
     expected = [(1, "a"), (2, "c"), (3, "d")]
-    assert sorted(map(tuple, once.collect())) == expected
-    assert sorted(map(tuple, twice.collect())) == expected
+    for result in (once, twice, stale):
+        assert sorted((r.k, r.v) for r in result.collect()) == expected
 
 
 def _union_find(pairs, nodes):
