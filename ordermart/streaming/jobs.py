@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.session import scratch_path, tune
 from ordermart.sources.raw import Sources
 from ordermart.streaming import feed
-from ordermart.streaming.sinks import KeyedSnapshotSink
+from ordermart.streaming.sinks import KeyedSnapshotSink, read_parquet_or_empty
 
 
 def updates_glob(root: str) -> str:
@@ -34,8 +34,9 @@ def orders_upsert_stream_job(spark: SparkSession, root: str) -> DataFrame:
 def stream_dedup_order_updates_job(spark: SparkSession, root: str) -> DataFrame:
     tune(spark)
     work = scratch_path(spark, "landed-updates")
-    feed.land_distinct_updates(feed.read_updates_stream(spark, updates_glob(root)), f"{work}/table", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/table")
+    updates = feed.read_updates_stream(spark, updates_glob(root))
+    feed.land_distinct_updates(updates, f"{work}/table", f"{work}/checkpoint")
+    return read_parquet_or_empty(spark, f"{work}/table", updates.schema)
 
 
 def stream_status_counts_hourly_job(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +45,7 @@ def stream_status_counts_hourly_job(spark: SparkSession, root: str) -> DataFrame
     sink = KeyedSnapshotSink(f"{work}/table", ["window_start", "status"])
     counts = feed.status_counts_hourly(feed.read_updates_stream(spark, updates_glob(root)))
     feed.write_snapshots(counts, sink, f"{work}/checkpoint")
-    return sink.read(spark).select("window_start", "status", "changes")
+    return sink.read(spark, counts.schema).select("window_start", "status", "changes")
 
 
 def stream_late_delivery_alerts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -52,7 +53,8 @@ def stream_late_delivery_alerts_job(spark: SparkSession, root: str) -> DataFrame
     work = scratch_path(spark, "late-alerts")
     alerts = feed.late_delivery_alerts(feed.read_updates_stream(spark, updates_glob(root)))
     feed.write_appends(alerts, f"{work}/table", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/table").select("update_id", "order_id", "delay_days", "changed_at")
+    stored = read_parquet_or_empty(spark, f"{work}/table", alerts.schema)
+    return stored.select("update_id", "order_id", "delay_days", "changed_at")
 
 
 def stream_arrival_lateness_job(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +63,7 @@ def stream_arrival_lateness_job(spark: SparkSession, root: str) -> DataFrame:
     sink = KeyedSnapshotSink(f"{work}/table", ["window_start"])
     lateness = feed.arrival_lateness(feed.read_updates_stream(spark, updates_glob(root)))
     feed.write_snapshots(lateness, sink, f"{work}/checkpoint")
-    return sink.read(spark).select("window_start", "records", "late_records", "max_lateness_seconds")
+    return sink.read(spark, lateness.schema).select("window_start", "records", "late_records", "max_lateness_seconds")
 
 
 def stream_order_activity_sessions_job(spark: SparkSession, root: str) -> DataFrame:
@@ -70,4 +72,4 @@ def stream_order_activity_sessions_job(spark: SparkSession, root: str) -> DataFr
     sink = KeyedSnapshotSink(f"{work}/table", feed.SESSION_KEY)
     sessions = feed.order_activity_sessions(feed.read_updates_stream(spark, updates_glob(root)))
     feed.write_snapshots(sessions, sink, f"{work}/checkpoint")
-    return feed.sessions_from_snapshot(sink.read(spark))
+    return feed.sessions_from_snapshot(sink.read(spark, sessions.schema))

@@ -23,6 +23,14 @@ from pyspark.sql import functions as F
 from ordermart.session import materialize
 
 
+def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Rows written under ``path``, or no rows of ``schema`` when nothing was written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 class KeyedSnapshotSink:
     def __init__(self, path: str, key: Sequence[str]):
         self.path = path.rstrip("/")
@@ -31,8 +39,12 @@ class KeyedSnapshotSink:
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
-    def read(self, spark: SparkSession, schema=None) -> DataFrame:
-        stored = spark.read.parquet(self.path)
+    def read(self, spark: SparkSession, schema) -> DataFrame:
+        """Newest rows per key; ``schema`` (the query's output schema) types an empty result."""
+        try:
+            stored = spark.read.parquet(self.path)
+        except AnalysisException:
+            return spark.createDataFrame([], schema)
         newest = F.max("batch_id").over(Window.partitionBy(*self.key))
         latest = stored.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest"))
         return latest.drop("batch_id", "_newest")

@@ -100,13 +100,13 @@ def test_sessions_merge_when_late_records_fill_a_gap(spark):
     sink = KeyedSnapshotSink(os.path.join(work, "t"), feed.SESSION_KEY)
     sessions = feed.order_activity_sessions(feed.read_updates_stream(spark, stream_dir))
     feed.write_snapshots(sessions, sink, os.path.join(work, "c"))
-    assert feed.sessions_from_snapshot(sink.read(spark)).count() == 2
+    assert feed.sessions_from_snapshot(sink.read(spark, sessions.schema)).count() == 2
     for f in os.listdir(os.path.join(folder, "b1")):
         if f.endswith(".parquet"):
             os.link(os.path.join(folder, "b1", f), os.path.join(stream_dir, "b1-" + f))
     sessions = feed.order_activity_sessions(feed.read_updates_stream(spark, stream_dir))
     feed.write_snapshots(sessions, sink, os.path.join(work, "c"))
-    (s,) = feed.sessions_from_snapshot(sink.read(spark)).collect()
+    (s,) = feed.sessions_from_snapshot(sink.read(spark, sessions.schema)).collect()
     assert (s.changes, s.last_status) == (3, "shipped")
 
 
@@ -148,7 +148,7 @@ def test_sessions_survive_expired_order_state(spark):
         feed.write_snapshots(sessions, sink, os.path.join(work, "c"))
     got = sorted(
         (r.order_id, r.session_start.isoformat(), r.changes)
-        for r in feed.sessions_from_snapshot(sink.read(spark)).collect()
+        for r in feed.sessions_from_snapshot(sink.read(spark, sessions.schema)).collect()
     )
     assert got == [
         ("o", "2018-01-01T00:00:00", 1),
@@ -156,3 +156,14 @@ def test_sessions_survive_expired_order_state(spark):
         ("p", "2018-01-01T00:00:00", 1),
         ("p", "2018-03-15T00:00:00", 1),
     ]
+
+
+def test_empty_feed_gives_empty_typed_results(spark):
+    folder = tempfile.mkdtemp(prefix="empty-feed-")
+    work = tempfile.mkdtemp(prefix="empty-work-")
+    counts = feed.status_counts_hourly(feed.read_updates_stream(spark, folder))
+    sink = KeyedSnapshotSink(os.path.join(work, "t"), ["window_start", "status"])
+    feed.write_snapshots(counts, sink, os.path.join(work, "c"))
+    got = sink.read(spark, counts.schema)
+    assert got.count() == 0
+    assert got.columns == ["window_start", "status", "changes"]
