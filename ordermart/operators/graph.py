@@ -34,15 +34,17 @@ def connected_components(inc: DataFrame) -> DataFrame:
     while True:
         order_min = inc.join(labels, "node").groupBy("order_id").agg(F.min("label").alias("olabel"))
         spread = inc.join(order_min, "order_id").groupBy("node").agg(F.min("olabel").alias("cand"))
+        # The previous label travels along, so no join is needed to see what changed.
         stepped = labels.join(spread, "node", "left").select(
-            "node", F.least("label", F.coalesce("cand", "label")).alias("label")
+            "node",
+            F.col("label").alias("_old"),
+            F.least("label", F.coalesce("cand", "label")).alias("label"),
         )
         hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("hop"))
         jumped = stepped.join(hop, "label", "left").select(
-            "node", F.least("label", F.coalesce("hop", "label")).alias("label")
+            "node", "_old", F.least("label", F.coalesce("hop", "label")).alias("label")
         )
-        compared = jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-        compared = materialize(compared.withColumn("_changed", F.col("label") != F.col("_old")))
+        compared = materialize(jumped.withColumn("_changed", F.col("label") != F.col("_old")))
         changed = compared.where("_changed").limit(1).count()
         labels = compared.select("node", "label")
         if changed == 0:
