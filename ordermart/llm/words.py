@@ -14,6 +14,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 # Text handled at once inside a task, in bytes. One longer document forms a slice of its own.
 SLICE_BYTES = 4_000_000
@@ -88,3 +90,8 @@ def _power(n: int) -> np.uint64:
 def owners(starts: np.ndarray) -> np.ndarray:
     """For each word, the index of the text it belongs to."""
     return np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+
+
+def schema_with(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
+    """Schema of ``df`` with a last column ``name``, in place of an earlier one."""
+    return T.StructType([f for f in df.schema.fields if f.name != name] + [T.StructField(name, kind)])
