@@ -42,8 +42,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in the text by marks."""
-    return redact(docs)
+    """Replace personal data in the text by marks, and count its characters anew."""
+    redacted = redact(docs)
+    if "n_chars" not in docs.columns:
+        return redacted
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return redacted.withColumn("n_chars", F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(length))
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -125,7 +125,7 @@ def fit_neighbours(documents: DataFrame, labels: DataFrame) -> Neighbours:
 def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``quality_score``, from 0 (poor) to 1 (good), to a table with a ``text``.
 
-    ``labels`` has ``doc_id`` and ``quality`` (0 or 1) of documents to learn from; rows
+    ``labels`` has ``doc_id`` and ``quality`` (0 or 1) of those documents to learn from; rows
     with a null are passed over. Null, empty and one-letter texts get the share of good
     labels, and so does every text if no label is usable at all (then 0.5). An earlier
     ``quality_score`` column is replaced. All other columns are kept as they are.

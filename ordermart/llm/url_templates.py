@@ -76,7 +76,7 @@ def with_templates(pages: DataFrame) -> DataFrame:
 def judge_templates(pages: DataFrame) -> DataFrame:
     """``template`` and its smoothed ``poor_share``, from pages with ``templates`` and ``poor`` (0, 1 or null)."""
     labelled = pages.where("poor is not null")
-    overall = labelled.agg((F.sum("poor") + 1) / (F.count("*") + 2)).first()[0]
+    overall = labelled.agg((F.coalesce(F.sum("poor"), F.lit(0)) + 1) / (F.count("*") + 2)).first()[0]
     counts = materialize(
         labelled.select("poor", F.posexplode("templates").alias("depth", "template"), "templates")
         .groupBy("depth", "template", F.get("templates", F.col("depth") - 1).alias("parent"))
