@@ -8,22 +8,18 @@ Replayed records (same ``update_id``) are dropped by streaming deduplication.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ordermart.functions.parsing import parse_timestamp
 from ordermart.sources.raw import ORDER_COLUMNS, UPDATE_SCHEMA
 from ordermart.streaming.sinks import BucketedUpsertTable, KeyedSnapshotSink
 
 # Records may arrive up to this long after the newest change time seen so far.
-LATE_ARRIVAL = "30 days"
+# A watermark drops what equals it, hence the extra minute.
+LATE_ARRIVAL = "30 days 1 minute"
 SESSION_GAP_SECONDS = 3 * 24 * 3600
-LATE_ARRIVAL_SECONDS = 3600
+LATE_ARRIVAL_MICROS = 3_600_000_000
 MERGED_COLUMNS = (*ORDER_COLUMNS, "last_update_id")
 
 
@@ -109,99 +105,35 @@ def late_delivery_alerts(updates: DataFrame) -> DataFrame:
 
 def arrival_lateness(updates: DataFrame) -> DataFrame:
     """Per hour of arrival: records, records over an hour late, largest lateness in seconds."""
-    lateness = F.expr("(unix_micros(received_at) - unix_micros(changed_at)) div 1000000")
+    lateness = F.unix_micros("received_at") - F.unix_micros("changed_at")
     distinct = updates.dropDuplicates(["update_id"]).withColumn("_lateness", lateness)
     counts = distinct.groupBy(F.window("received_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("_lateness") > LATE_ARRIVAL_SECONDS, F.lit(1))).alias("late_records"),
-        F.max("_lateness").alias("max_lateness_seconds"),
+        F.count(F.when(F.col("_lateness") > LATE_ARRIVAL_MICROS, F.lit(1))).alias("late_records"),
+        F.expr("max(_lateness) div 1000000").alias("max_lateness_seconds"),
     )
     return counts.select(F.col("w.start").alias("window_start"), "records", "late_records", "max_lateness_seconds")
 
 
-_SESSION_STATE = "lifetime bigint, update_ids array<bigint>, changed_us array<bigint>, statuses array<string>"
-_SESSION_OUT = "order_id string, lifetime bigint, start_us bigint, end_us bigint, changes bigint, last_status string"
-# Sink key of session snapshots: an order's sessions are replaced per state lifetime.
-SESSION_KEY = ("order_id", "lifetime")
-
+def order_activity_sessions(landed: DataFrame) -> DataFrame:
+    """Sessions of each order: runs of changes less than the quiet gap apart.
 
-def order_activity_sessions(updates: DataFrame) -> DataFrame:
-    """All sessions of each order touched by a micro-batch (update mode).
-
-    An order's records are few, so its state is a short list; the output
-    replaces all earlier sessions of that order in a keyed snapshot sink.
-    Records arrive at most 30 days late (the watermark), so an order's state
-    is dropped once the watermark passes its last change plus the session
-    gap: no admissible record could still join or extend its sessions. A later
-    record starts a new state lifetime, whose sessions are kept under their own
-    sink key (``SESSION_KEY``), so the final sessions of the old one stay. The
-    per-order function is defined here so that it travels to the Python
-    workers with its code, whatever is installed there.
+    ``landed`` is the table of distinct change records. Sessions come from all of them,
+    so a record counts however late it arrives, also when it joins two sessions.
     """
-    gap_us = SESSION_GAP_SECONDS * 1_000_000
-
-    def sessions_of_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Keep an order's distinct records in state and emit all of its sessions again."""
-        if state.hasTimedOut:
-            # No record can arrive any more that would change this order's sessions.
-            state.remove()
-            return
-        (order_id,) = key
-        ids, times, statuses = [], [], []
-        lifetime = None
-        if state.exists:
-            lifetime, old_ids, old_times, old_statuses = state.get
-            ids.extend(old_ids)
-            times.extend(old_times)
-            statuses.extend(old_statuses)
-        for b in batches:
-            ids.extend(b["update_id"].tolist())
-            times.extend(b["changed_us"].tolist())
-            statuses.extend(b["order_status"].tolist())
-        uid = np.asarray(ids, dtype=np.int64)
-        at = np.asarray(times, dtype=np.int64)
-        order = np.lexsort((uid, at))
-        uid, at = uid[order], at[order]
-        status = [statuses[i] for i in order]
-        keep = np.ones(len(uid), dtype=bool)
-        keep[1:] = uid[1:] != uid[:-1]
-        if not keep.all():
-            # A replay repeats the whole record, so equal ids sit next to each other.
-            uid, at = uid[keep], at[keep]
-            status = [s for s, k in zip(status, keep) if k]
-        if lifetime is None:
-            lifetime = int(uid.min())
-        state.update((lifetime, uid.tolist(), at.tolist(), status))
-        quiet_after_ms = int(at[-1] // 1000) + gap_us // 1000
-        state.setTimeoutTimestamp(max(quiet_after_ms, state.getCurrentWatermarkMs() + 1))
-        starts = np.flatnonzero(np.concatenate(([True], np.diff(at) > gap_us)))
-        ends = np.concatenate((starts[1:], [len(at)])) - 1
-        yield pd.DataFrame(
-            {
-                "order_id": [order_id] * len(starts),
-                "lifetime": [lifetime] * len(starts),
-                "start_us": at[starts],
-                "end_us": at[ends],
-                "changes": (ends - starts + 1).astype(np.int64),
-                "last_status": [status[i] for i in ends],
-            }
+    order = Window.partitionBy("order_id").orderBy("changed_at", "update_id")
+    pause = F.unix_micros("changed_at") - F.unix_micros(F.lag("changed_at").over(order))
+    begins = F.when(pause <= SESSION_GAP_SECONDS * 1_000_000, 0).otherwise(1)
+    numbered = landed.withColumn("_begins", begins).withColumn("_session", F.sum("_begins").over(order))
+    return (
+        numbered.groupBy("order_id", "_session")
+        .agg(
+            F.min("changed_at").alias("session_start"),
+            F.max("changed_at").alias("session_end"),
+            F.count("*").alias("changes"),
+            F.max_by("order_status", F.struct("changed_at", "update_id")).alias("last_status"),
         )
-
-    slim = updates.withWatermark("changed_at", LATE_ARRIVAL).select(
-        "order_id", "update_id", "order_status", "changed_at", F.unix_micros("changed_at").alias("changed_us")
-    )
-    return slim.groupBy("order_id").applyInPandasWithState(
-        sessions_of_order, _SESSION_OUT, _SESSION_STATE, "update", GroupStateTimeout.EventTimeTimeout
-    )
-
-
-def sessions_from_snapshot(df: DataFrame) -> DataFrame:
-    return df.select(
-        "order_id",
-        F.timestamp_micros("start_us").alias("session_start"),
-        F.timestamp_micros("end_us").alias("session_end"),
-        "changes",
-        "last_status",
+        .drop("_session")
     )
 
 

@@ -18,8 +18,8 @@ from ordermart.streaming.sinks import KeyedSnapshotSink, read_parquet_or_empty
 
 
 def updates_glob(root: str) -> str:
-    """The change feed of ``root`` as a file-stream path: the dataset may be a file or a folder."""
-    return f"{root.rstrip('/')}/order_updates.parquet*"
+    """The change feed of ``root`` as a glob of exactly that name: it may be a file or a folder."""
+    return f"{root.rstrip('/')}/order_updates.parque[t]"
 
 
 def orders_upsert_stream_job(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +69,6 @@ def stream_arrival_lateness_job(spark: SparkSession, root: str) -> DataFrame:
 def stream_order_activity_sessions_job(spark: SparkSession, root: str) -> DataFrame:
     tune(spark)
     work = scratch_path(spark, "activity-sessions")
-    sink = KeyedSnapshotSink(f"{work}/table", feed.SESSION_KEY)
-    sessions = feed.order_activity_sessions(feed.read_updates_stream(spark, updates_glob(root)))
-    feed.write_snapshots(sessions, sink, f"{work}/checkpoint")
-    return feed.sessions_from_snapshot(sink.read(spark, sessions.schema))
+    updates = feed.read_updates_stream(spark, updates_glob(root))
+    feed.land_distinct_updates(updates, f"{work}/table", f"{work}/checkpoint")
+    return feed.order_activity_sessions(read_parquet_or_empty(spark, f"{work}/table", updates.schema))

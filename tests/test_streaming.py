@@ -3,12 +3,13 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ordermart.plans.changefeed import merge_order_updates
 from ordermart.sources.raw import ORDER_COLUMNS, UPDATE_SCHEMA
-from ordermart.streaming import feed
+from ordermart.streaming import feed, jobs, sinks
 from ordermart.streaming.sinks import KeyedSnapshotSink
 
 from .compare import canonical
@@ -69,47 +70,6 @@ def test_landing_keeps_each_record_once_across_restarts(spark, sf0001):
     assert landed.groupBy("update_id").count().where("count > 1").count() == 0
 
 
-def test_sessions_merge_when_late_records_fill_a_gap(spark):
-    # Made-up feed of one order: two records 5 days apart, then a late record in between.
-    records = [
-        (1, "created", "2018-01-01 00:00:00"),
-        (2, "shipped", "2018-01-06 00:00:00"),
-        (3, "approved", "2018-01-03 12:00:00"),
-    ]
-    folder = tempfile.mkdtemp(prefix="sessions-")
-    for i, batch in enumerate([records[:2], records[2:]]):
-        df = spark.createDataFrame(
-            [(uid, "o", status, at) for uid, status, at in batch],
-            "update_id long, order_id string, order_status string, changed_at string",
-        )
-        full = df.select(
-            *[
-                (
-                    F.col(f.name).cast(f.dataType)
-                    if f.name in df.columns
-                    else F.col("changed_at").cast("timestamp")
-                    if f.name == "received_at"
-                    else F.lit(None).cast(f.dataType)
-                ).alias(f.name)
-                for f in UPDATE_SCHEMA.fields
-            ]
-        )
-        full.write.parquet(os.path.join(folder, f"b{i}"))
-    stream_dir = _arrived(folder, 1)
-    work = tempfile.mkdtemp(prefix="sess-work-")
-    sink = KeyedSnapshotSink(os.path.join(work, "t"), feed.SESSION_KEY)
-    sessions = feed.order_activity_sessions(feed.read_updates_stream(spark, stream_dir))
-    feed.write_snapshots(sessions, sink, os.path.join(work, "c"))
-    assert feed.sessions_from_snapshot(sink.read(spark, sessions.schema)).count() == 2
-    for f in os.listdir(os.path.join(folder, "b1")):
-        if f.endswith(".parquet"):
-            os.link(os.path.join(folder, "b1", f), os.path.join(stream_dir, "b1-" + f))
-    sessions = feed.order_activity_sessions(feed.read_updates_stream(spark, stream_dir))
-    feed.write_snapshots(sessions, sink, os.path.join(work, "c"))
-    (s,) = feed.sessions_from_snapshot(sink.read(spark, sessions.schema)).collect()
-    assert (s.changes, s.last_status) == (3, "shipped")
-
-
 def _write_records(spark, folder, name, records):
     """Write made-up change records (update_id, order_id, status, changed_at) as one feed file."""
     df = spark.createDataFrame(
@@ -130,34 +90,85 @@ def _write_records(spark, folder, name, records):
     full.write.parquet(os.path.join(folder, name))
 
 
-def test_sessions_survive_expired_order_state(spark):
-    # Made-up feed: order o goes quiet, another order moves the watermark far ahead,
-    # then o changes again; o's first session must stay next to its new one.
-    folder = tempfile.mkdtemp(prefix="expiry-")
-    _write_records(spark, folder, "b0", [(1, "o", "created", "2018-01-01 00:00:00"), (10, "p", "created", "2018-01-01 00:00:00")])
+def _arrive(folder, name, target):
+    """Move one more feed file into the folder that a stream reads."""
+    for f in os.listdir(os.path.join(folder, name)):
+        if f.endswith(".parquet"):
+            os.link(os.path.join(folder, name, f), os.path.join(target, f"{name}-{f}"))
+
+
+def test_sessions_count_every_record_however_late(spark):
+    # Made-up feed: a gap of five days, a record that fills it after another order is months ahead, and a replay.
+    folder, stream_dir, work = (tempfile.mkdtemp(prefix=f"sessions-{x}-") for x in "abc")
+    _write_records(spark, folder, "b0", [(1, "o", "created", "2018-01-01 00:00:00"), (2, "o", "shipped", "2018-01-06 00:00:00")])
     _write_records(spark, folder, "b1", [(11, "p", "shipped", "2018-03-15 00:00:00")])
-    _write_records(spark, folder, "b2", [(2, "o", "shipped", "2018-03-16 00:00:00")])
-    work = tempfile.mkdtemp(prefix="expiry-work-")
-    sink = KeyedSnapshotSink(os.path.join(work, "t"), feed.SESSION_KEY)
-    stream_dir = tempfile.mkdtemp(prefix="expiry-stream-")
+    _write_records(spark, folder, "b2", [(3, "o", "approved", "2018-01-03 12:00:00"), (2, "o", "shipped", "2018-01-06 00:00:00")])
+    found = []
     for name in ("b0", "b1", "b2"):
-        for f in os.listdir(os.path.join(folder, name)):
-            if f.endswith(".parquet"):
-                os.link(os.path.join(folder, name, f), os.path.join(stream_dir, f"{name}-{f}"))
-        sessions = feed.order_activity_sessions(feed.read_updates_stream(spark, stream_dir))
-        feed.write_snapshots(sessions, sink, os.path.join(work, "c"))
-    got = sorted(
-        (r.order_id, r.session_start.isoformat(), r.changes)
-        for r in feed.sessions_from_snapshot(sink.read(spark, sessions.schema)).collect()
-    )
-    assert got == [
-        ("o", "2018-01-01T00:00:00", 1),
-        ("o", "2018-03-16T00:00:00", 1),
-        ("p", "2018-01-01T00:00:00", 1),
-        ("p", "2018-03-15T00:00:00", 1),
+        _arrive(folder, name, stream_dir)
+        feed.land_distinct_updates(feed.read_updates_stream(spark, stream_dir), os.path.join(work, "t"), os.path.join(work, "c"))
+        sessions = feed.order_activity_sessions(spark.read.parquet(os.path.join(work, "t"))).collect()
+        found.append(sorted((r.order_id, r.changes, r.last_status) for r in sessions))
+    assert found == [
+        [("o", 1, "created"), ("o", 1, "shipped")],
+        [("o", 1, "created"), ("o", 1, "shipped"), ("p", 1, "shipped")],
+        [("o", 3, "shipped"), ("p", 1, "shipped")],
     ]
 
 
+def test_status_changes_count_up_to_thirty_days_late_over_batches_and_restarts(spark):
+    folder, stream_dir, work = (tempfile.mkdtemp(prefix=f"counts-{x}-") for x in "abc")
+    _write_records(spark, folder, "b0", [(1, "o", "created", "2018-01-31 00:00:00")])
+    _write_records(spark, folder, "b1", [(2, "p", " Created", "2018-01-01 00:00:00"), (1, "o", "created", "2018-01-31 00:00:00")])
+    sink = KeyedSnapshotSink(os.path.join(work, "t"), ["window_start", "status"])
+    for name in ("b0", "b1"):
+        _arrive(folder, name, stream_dir)
+        counts = feed.status_counts_hourly(feed.read_updates_stream(spark, stream_dir))
+        feed.write_snapshots(counts, sink, os.path.join(work, "c"))
+    rows = sink.read(spark, counts.schema).collect()
+    assert sorted((r.window_start.day, r.status, r.changes) for r in rows) == [(1, "created", 1), (31, "created", 1)]
+
+
+def test_lateness_is_compared_to_the_microsecond(spark):
+    updates = spark.sql(
+        """select update_id, timestamp'2018-01-01 00:00:00' changed_at, received_at from values
+        (1L, timestamp'2018-01-01 01:00:00'), (2L, timestamp'2018-01-01 01:00:00.5') as t(update_id, received_at)"""
+    )
+    (row,) = feed.arrival_lateness(updates).collect()
+    assert (row.records, row.late_records, row.max_lateness_seconds) == (2, 1, 3600)
+
+
+def test_stream_reads_only_the_feed_itself(spark):
+    folder = tempfile.mkdtemp(prefix="stray-")
+    _write_records(spark, folder, "order_updates.parquet", [(1, "o", "created", "2018-01-01 00:00:00")])
+    _write_records(spark, folder, "order_updates.parquet_old", [(2, "o", "shipped", "2018-01-02 00:00:00")])
+    assert jobs.stream_dedup_order_updates_job(spark, folder).count() == 1
+
+
+def test_upsert_stopped_before_its_commit_loses_nothing(spark, sf0001, monkeypatch):
+    orders = spark.read.parquet(os.path.join(sf0001, "shop_orders.parquet"))
+    updates = spark.read.parquet(os.path.join(sf0001, "order_updates.parquet"))
+    table = feed.orders_table(os.path.join(tempfile.mkdtemp(prefix="stop-"), "orders"), buckets=4)
+    table.initialize(orders)
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "read_parquet_or_empty", _stop_after(sinks.read_parquet_or_empty, "rows/version=1"))
+        with pytest.raises(KeyboardInterrupt):
+            table.upsert(updates)
+    assert table.read(spark).count() == orders.count()
+    table.upsert(updates)
+    expected = merge_order_updates(orders, updates).select(*ORDER_COLUMNS, "last_update_id")
+    assert canonical(feed.read_merged_orders(spark, table).collect()) == canonical(expected.collect())
+
+
+def _stop_after(read, written):
+    def stopping(spark, path, schema):
+        if written in path:
+            raise KeyboardInterrupt
+        return read(spark, path, schema)
+
+    return stopping
+
+
 def test_empty_feed_gives_empty_typed_results(spark):
     folder = tempfile.mkdtemp(prefix="empty-feed-")
     work = tempfile.mkdtemp(prefix="empty-work-")
