@@ -16,6 +16,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from ordermart.queries import QUERIES
+from ordermart.sources.raw import FORMAT_SETTING
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -24,7 +25,8 @@ def main(argv: list[str] | None = None) -> None:
     sub.add_parser("list", help="list the jobs")
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job", choices=sorted(QUERIES))
-    run.add_argument("sources", help="folder holding <source>.parquet datasets")
+    run.add_argument("sources", help="folder holding <source>.parquet or <source>.csv datasets")
+    run.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="format of the sources")
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
@@ -33,6 +35,7 @@ def main(argv: list[str] | None = None) -> None:
             print(name)
         return
     spark = SparkSession.builder.appName(f"ordermart-{args.job}").getOrCreate()
+    spark.conf.set(FORMAT_SETTING, args.format)
     result = QUERIES[args.job](spark, args.sources)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

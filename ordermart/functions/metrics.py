@@ -18,13 +18,17 @@ def _col(c: Column | str) -> Column:
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Order-independent sum of a numeric column, as a double (NULL if all NULL)."""
-    return F.sum(_col(c).cast(EXACT_DECIMAL)).cast("double")
+    """Order-independent sum of a numeric column, as a double (NULL if all NULL).
+
+    If a value or the total is too large for an exact decimal, the sum is that of doubles.
+    """
+    return F.coalesce(exact_sum_decimal(c).cast("double"), F.sum(_col(c).cast("double")))
 
 
 def exact_sum_decimal(c: Column | str) -> Column:
-    """Exact decimal sum, for totals that are combined further before output."""
-    return F.sum(_col(c).cast(EXACT_DECIMAL))
+    """Exact decimal sum, for totals that are combined further; NULL if a value does not fit."""
+    exact = _col(c).try_cast(EXACT_DECIMAL)
+    return F.when(F.count(exact) == F.count(_col(c)), F.try_sum(exact))
 
 
 def exact_mean(c: Column | str) -> Column:

@@ -35,6 +35,11 @@ def parse_timestamp(c: Column | str, fmt: str = TIMESTAMP_FORMAT) -> Column:
     impossible dates with one rule for any layout.
     """
     text = _col(c)
+    if fmt == TIMESTAMP_FORMAT:
+        # Checked without a time zone: a local time that a clock change skipped is still a real date.
+        plain = text.try_cast("timestamp_ntz")
+        exact = (plain.cast("string") == text) & (F.length(text) == len("2018-01-31 00:00:00"))
+        return F.when(exact, plain.cast("timestamp"))
     parsed = F.try_to_timestamp(text, F.lit(fmt))
     return F.when(F.date_format(parsed, fmt) == text, parsed)
 
@@ -58,7 +63,8 @@ def parse_double(c: Column | str) -> Column:
 
 def parse_int(c: Column | str) -> Column:
     """Integer from plain decimal text truncated toward zero; NULL if it does not fit."""
-    return parse_decimal(c).try_cast("int")
+    text = _col(c)
+    return F.when(text.rlike(PLAIN_NUMBER), F.substring_index(text, ".", 1).try_cast("int"))
 
 
 def is_valid_timestamp(c: Column | str, fmt: str = TIMESTAMP_FORMAT) -> Column:

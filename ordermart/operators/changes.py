@@ -27,9 +27,9 @@ def upsert_by_key(
 
     Target rows may carry, in the ``version`` columns, the version of the change
     they came from; rows without them (or with NULL there) rank below every
-    change. Target and changes are unioned and reduced once per key, a single
-    shuffle on the key, so batches can be applied in any order and any number
-    of times. Returns ``columns`` plus the winning ``version`` columns.
+    change. The changes are reduced to the newest one per key before they meet the
+    target, so unchanged rows are only joined. Batches can be applied in any order
+    and any number of times. Returns ``columns`` plus the winning ``version`` columns.
     """
     def versioned(df: DataFrame) -> DataFrame:
         return df.select(
@@ -40,13 +40,14 @@ def upsert_by_key(
             ],
         )
 
-    both = versioned(target).unionByName(versioned(changes))
-    row = F.struct(*[F.col(c) for c in [*columns, *version]])
-    order = F.struct(*[F.col(v) for v in version])
-    return (
-        both.groupBy(key)
-        .agg(F.max_by(row, order).alias("_row"))
-        .select(key, *[F.col(f"_row.{c}").alias(c) for c in [*columns, *version] if c != key])
+    names = [*columns, *version]
+    order = F.struct(*version)
+    newest = versioned(changes).groupBy(key).agg(F.max_by(F.struct(*names), order).alias("_new"))
+    joined = versioned(target).join(newest, key, "full")
+    changed = F.col("_new").isNotNull() & (F.struct(*[F.col(f"_new.{v}") for v in version]) >= order)
+    return joined.select(
+        key,
+        *[F.when(changed, F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) for c in names if c != key],
     )
 
 

@@ -1,38 +1,16 @@
-"""Joins against lookup tables with a checked broadcast.
-
-A lookup side is broadcast only after counting it: below the row limit every
-executor gets a copy and the large side is not shuffled; above it the join is an
-ordinary shuffled join, where adaptive execution may still switch strategy or
-split skewed keys at run time.
-"""
+"""Joins of facts with lookup tables."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest lookup table (in rows) that is copied to every executor. At about
-# 100-200 bytes per lookup row this stays well under a few hundred MB.
-MAX_BROADCAST_ROWS = 1_000_000
-
 
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (stops counting past the limit)."""
-    return df.limit(max_rows + 1).count() <= max_rows
 
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Equi-join ``facts`` to ``lookup``.
 
-def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Equi-join ``facts`` to ``lookup``, broadcasting the lookup when it is small enough."""
-    if how in ("left", "left_outer", "inner", "left_semi", "left_anti") and fits_broadcast(
-        lookup, max_broadcast_rows
-    ):
-        lookup = F.broadcast(lookup)
+    Spark picks the strategy from measured sizes at run time: a small lookup is
+    broadcast, a larger one is shuffled, and skewed keys are split.
+    """
     return facts.join(lookup, on, how)

@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import fits_broadcast
 from ordermart.plans.delivery import delivery_days
 from ordermart.plans.sales import CATEGORY, delivered_lines
 from ordermart.session import materialize, tune
@@ -27,15 +26,14 @@ def approx_distinct_buyers(lines: DataFrame, group: str = CATEGORY, person: str
     """Estimated distinct persons per group, exact for small groups.
 
     A HyperLogLog++ sketch per group combines on the map side. Groups whose
-    estimate is small are counted again exactly, over only their own rows.
+    estimate is small are counted again exactly, over only their own rows. A group
+    whose lines name no person has 0 buyers.
     """
-    pairs = lines.where(F.col(person).isNotNull()).select(group, person)
+    pairs = materialize(lines.select(group, person).distinct())
     estimates = materialize(
         pairs.groupBy(group).agg(F.approx_count_distinct(person, DISTINCT_RSD).alias("_approx"))
     )
     small = estimates.where(F.col("_approx") < EXACT_BELOW).select(F.col(group).alias("_g"))
-    if fits_broadcast(small):
-        small = F.broadcast(small)
     exact = (
         pairs.join(small, pairs[group].eqNullSafe(small["_g"]), "left_semi")
         .groupBy(group)

@@ -93,6 +93,12 @@ UPDATE_SCHEMA = T.StructType(
 )
 
 
+# Sources with free text, whose values may hold line breaks.
+FREE_TEXT_SOURCES = ("order_reviews",)
+# Setting of the session that names the format of the raw sources: parquet or csv.
+FORMAT_SETTING = "ordermart.source.format"
+
+
 def text_schema(columns: tuple[str, ...]) -> T.StructType:
     """All-text schema for a source, so nothing is inferred or coerced."""
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])
@@ -113,35 +119,32 @@ def read_source(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        return read_text_csv(spark, path, SOURCE_COLUMNS.get(name))
+        return read_text_csv(spark, path, SOURCE_COLUMNS.get(name), multi_line=name in FREE_TEXT_SOURCES)
     raise ValueError(f"unsupported source format: {fmt}")
 
 
-def read_text_csv(spark: SparkSession, path: str, columns: tuple[str, ...] | None = None) -> DataFrame:
-    """Read CSV with a header as all-text columns, free text kept intact.
+def read_text_csv(
+    spark: SparkSession, path: str, columns: tuple[str, ...] | None = None, multi_line: bool = True
+) -> DataFrame:
+    """Read CSV with a header as all-text columns, matched by name and not by position.
 
-    Multi-line records need ``multiLine``, which reads each file in one task;
-    exports are therefore expected as many files, not one. A CR LF inside a
-    quoted value is read as a single LF.
+    Free text may hold line breaks. That needs ``multi_line``, which reads each file in
+    one task, so such exports are expected as many files. A CR LF inside a quoted
+    value is then read as a single LF.
     """
     reader = (
         spark.read.option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("quote", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", None)
         .option("emptyValue", "")
-        .option("enforceSchema", False)
         .option("encoding", "UTF-8")
     )
-    if columns:
-        # The header decides the order; enforceSchema=False matches by name.
-        reader = reader.schema(text_schema(columns))
-    else:
-        reader = reader.option("inferSchema", False)
-    return reader.csv(path)
+    table = reader.option("inferSchema", False).csv(path)
+    return table.select(*columns) if columns else table
 
 
 def read_updates(spark: SparkSession, root: str) -> DataFrame:
@@ -153,10 +156,10 @@ def read_updates(spark: SparkSession, root: str) -> DataFrame:
 class Sources:
     """Lazily read raw sources of one folder; each table is read at most once per instance."""
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str | None = None):
         self.spark = spark
         self.root = root
-        self.fmt = fmt
+        self.fmt = fmt or spark.conf.get(FORMAT_SETTING, "parquet")
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:

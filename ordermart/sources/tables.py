@@ -3,8 +3,8 @@
 A layer is a catalog and schema (database) with an optional storage location and a
 table format. Every write replaces the whole table, so a rerun never appends:
 the new rows go to a staging table first, and only a finished staging table
-takes the target's name. A stop before the swap leaves the old table; a stop
-during the swap leaves the staging table, and the next run writes both again.
+takes the target's name. A stop before the swap leaves the old table. A stop during
+the swap leaves only the finished staging table, which the next read or write takes over.
 Staging also allows a table to be rebuilt from its own rows.
 """
 
@@ -39,16 +39,26 @@ class Layer:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace}{where}")
         return self
 
+    def recover(self, spark: SparkSession, name: str) -> None:
+        """Finish a swap that was stopped between dropping the old table and renaming the new one."""
+        staging = name + STAGING_SUFFIX
+        exists = spark.catalog.tableExists
+        if not exists(self.table_name(name)) and exists(self.table_name(staging)):
+            spark.sql(f"ALTER TABLE {self.table_name(staging)} RENAME TO {self.table_name(name)}")
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
+        self.recover(spark, name)
         return spark.read.table(self.table_name(name))
 
     def exists(self, spark: SparkSession, name: str) -> bool:
+        self.recover(spark, name)
         return spark.catalog.tableExists(self.table_name(name))
 
     def replace(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> int:
         """Replace table ``name`` with the rows of ``df``; returns the stored row count."""
         spark = df.sparkSession
         self.create(spark)
+        self.recover(spark, name)
         target = self.table_name(name)
         staging = self.table_name(name + STAGING_SUFFIX)
         writer = df.write.format(self.fmt).mode("overwrite")
