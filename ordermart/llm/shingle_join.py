@@ -31,6 +31,12 @@ from ordermart.sources.raw import source_path
 CLASS_RATIO = 1.37
 # Empty ranges a set may have before its empty ranges must take part as well.
 SPARE = 2
+# Below this threshold ranges hold few shingles, so a common passage alone can fill one. Sets with at
+# least MANY_RANGES ranges then have to share SHARED of them with the first set of their groups. Sets at
+# the threshold agree in a third of their ranges on average, so the chance to miss one is far below 1e-6.
+STRONG_PERCENT = 90
+MANY_RANGES = 25
+SHARED = 3
 # Shingles in one block of a cluster; bounds the memory of a comparison task.
 BLOCK_SHINGLES = 1_000_000
 
@@ -82,6 +88,12 @@ def size_classes(largest: int, percent: int) -> np.ndarray:
     return np.array(bounds)
 
 
+def ranges_of(label: int, percent: int, classes: np.ndarray) -> int:
+    """Number of ranges for sets that meet in a size class; 0 if only equal sets are similar."""
+    differ = 2 * (int(classes[label + 1]) - 1) * (100 - percent) // (100 + percent)
+    return differ + 1 + SPARE if differ else 0
+
+
 def prefix_keys(sets: np.ndarray, percent: int, classes: np.ndarray) -> np.ndarray:
     """Group keys of one set: a hash for each range of hash space, size class and content.
 
@@ -95,23 +107,28 @@ def prefix_keys(sets: np.ndarray, percent: int, classes: np.ndarray) -> np.ndarr
     for label in (own, own + 1):
         if label > own and 100 * n < percent * int(classes[label]):
             break
-        most = int(classes[label + 1]) - 1
-        differ = 2 * most * (100 - percent) // (100 + percent)
-        if not differ:
+        ranges = ranges_of(label, percent, classes)
+        if not ranges:
             continue
-        ranges = differ + 1 + SPARE
         edges = np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges)
         cuts = np.concatenate([[0], np.searchsorted(sets, edges), [n]])
         total = np.concatenate([[np.uint64(0)], np.cumsum(scramble(sets), dtype=np.uint64)])
         content = total[cuts[1:]] - total[cuts[:-1]]
         filled = cuts[1:] > cuts[:-1]
-        if ranges - filled.sum() > SPARE:
+        weak = percent < STRONG_PERCENT and ranges >= MANY_RANGES
+        if ranges - filled.sum() > SPARE and not weak:
             filled[:] = True
         place = np.arange(ranges, dtype=np.uint64) + np.uint64(label << 32)
         keys.append(scramble(content * BASE + scramble(place))[filled])
     return np.concatenate(keys)
 
 
+def smallest_with_ranges(ranges: int, percent: int) -> int:
+    """Size from which on every class that a set meets in has at least so many ranges."""
+    classes = size_classes(100 * ranges, percent)
+    return next(int(low) for i, low in enumerate(classes) if ranges_of(i, percent, classes) >= ranges)
+
+
 def _documents(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
@@ -256,13 +273,23 @@ def near_duplicate_groups(documents: DataFrame, width: int = 3, percent: int = 9
     keys = texts.select("text").mapInArrow(
         lambda b: _keys(b, width, percent), "key long, set_id long"
     )
-    keys = materialize(keys)
+    # Weak keys are many: they are shuffled once for both uses instead of being stored.
+    keys = materialize(keys) if percent >= STRONG_PERCENT else keys.repartition("key")
     shared = (
         keys.groupBy("key")
         .agg(F.min("set_id").alias("lead"), F.max("set_id").alias("last"))
         .where("lead < last")
     )
     meeting = keys.join(shared, "key").select(F.col("lead").alias("order_id"), F.col("set_id").alias("node"))
+    if percent < STRONG_PERCENT:
+        few = F.col("n_shingles") < smallest_with_ranges(MANY_RANGES, percent)
+        sizes = table.where("set_id is not null").groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"))
+        counted = meeting.groupBy("order_id", "node").agg(F.count("*").alias("n"))
+        meeting = (
+            counted.join(sizes, counted["node"] == sizes["set_id"])
+            .where(few | (F.col("n") >= SHARED))
+            .select("order_id", "node")
+        )
     clusters = connected_components(meeting.distinct())
     verified = _verified_links(texts, table, clusters, width, percent)
     linked = verified.where("linked != set_id").select(
