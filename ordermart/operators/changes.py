@@ -31,6 +31,7 @@ def upsert_by_key(
     target, so unchanged rows are only joined. Batches can be applied in any order
     and any number of times. Returns ``columns`` plus the winning ``version`` columns.
     """
+
     def versioned(df: DataFrame) -> DataFrame:
         return df.select(
             *[F.col(c) for c in columns],
@@ -42,7 +43,7 @@ def upsert_by_key(
 
     names = [*columns, *version]
     order = F.struct(*version)
-    newest = versioned(changes).groupBy(key).agg(F.max_by(F.struct(*names), order).alias("_new"))
+    newest = newest_changes(versioned(changes), key, version)
     joined = versioned(target).join(newest, key, "full")
     changed = F.col("_new").isNotNull() & (F.struct(*[F.col(f"_new.{v}") for v in version]) >= order)
     return joined.select(
@@ -51,6 +52,11 @@ def upsert_by_key(
     )
 
 
+def newest_changes(changes: DataFrame, key: str, version: Sequence[str] = ("changed_at", "update_id")) -> DataFrame:
+    """The winning record of each key, as a struct ``_new`` of all its columns."""
+    return changes.groupBy(key).agg(F.max_by(F.struct(*changes.columns), F.struct(*version)).alias("_new"))
+
+
 def distinct_changes(changes: DataFrame, id_col: str = "update_id") -> DataFrame:
     """One row per change id; replayed records are exact copies, so any copy will do."""
     return changes.dropDuplicates([id_col])

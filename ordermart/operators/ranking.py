@@ -76,6 +76,23 @@ def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str) -> D
     return positioned.withColumn(name, (F.col("_position") + 1).cast("int")).drop("_position", "_total")
 
 
+def running_total(df: DataFrame, value: str, position: str, name: str, block: int = 100_000) -> DataFrame:
+    """Add the sum of ``value`` over all rows up to each row's ``position`` in a total order.
+
+    Rows are summed in blocks of positions; only the blocks' totals, one row for each
+    ``block`` rows, are summed up in a single task.
+    """
+    blocks = df.withColumn("_block", F.floor(F.col(position) / block))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = blocks.groupBy("_block").agg(F.sum(value).alias("_sum")).select(
+        "_block", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before")
+    )
+    inside = F.sum(value).over(Window.partitionBy("_block").orderBy(position))
+    return blocks.withColumn("_inside", inside).join(before, "_block").withColumn(
+        name, F.col("_before") + F.col("_inside")
+    ).drop("_block", "_before", "_inside")
+
+
 def exact_ntile(
     df: DataFrame,
     order_by: Sequence[Column],

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators.changes import distinct_changes, upsert_by_key, version_intervals
+from ordermart.operators.changes import distinct_changes, newest_changes, upsert_by_key, version_intervals
 from ordermart.plans.gold import gold_delivery_performance
 from ordermart.plans.silver import order_facts, silver_order_items
 from ordermart.session import run_tag, scratch_path, tune
@@ -62,6 +62,24 @@ def orders_as_of(orders: DataFrame, updates: DataFrame, as_of: str | dt.datetime
     return merge_order_updates(orders, updates.where(F.col("changed_at") <= cutoff)).select(*MERGED_COLUMNS)
 
 
+def order_field_changes(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """Fields of stored orders that the feed alters, with their old and new text.
+
+    Only an order's winning change counts. NULL differs from every text, and from an empty one too.
+    """
+    fields = [c for c in ORDER_COLUMNS if c != "order_id"]
+    compared = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("old_value"), F.col(f"_new.{c}").alias("new_value")) for c in fields]
+    )
+    altered = F.filter(compared, lambda f: ~f["old_value"].eqNullSafe(f["new_value"]))
+    winners = newest_changes(updates.select(*ORDER_COLUMNS, "update_id", "changed_at"), "order_id")
+    return (
+        orders.join(winners, "order_id")
+        .select("order_id", F.col("_new.update_id").alias("last_update_id"), F.explode(altered).alias("_field"))
+        .select("order_id", "_field.*", "last_update_id")
+    )
+
+
 def order_status_history(updates: DataFrame) -> DataFrame:
     """Validity interval of every distinct change record, per order."""
     versions = version_intervals(distinct_changes(updates), key="order_id")
@@ -144,3 +162,8 @@ def incremental_delivery_refresh_job(spark: SparkSession, root: str) -> DataFram
     return refresh_delivery_performance(
         spark, layer, "orders", src.order_updates, src.order_lines, src.sellers
     )
+
+
+def order_field_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(tune(spark), root)
+    return order_field_changes(src.shop_orders, src.order_updates)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions.metrics import count_if, exact_sum_decimal, ratio
+from ordermart.functions.metrics import count_if, exact_mean, exact_sum, exact_sum_decimal, ratio
 from ordermart.functions.parsing import month_of, parse_timestamp
 from ordermart.operators.joins import lookup_join
 from ordermart.operators.quantiles import lower_median_position, nearest_rank_position, values_at_positions
@@ -16,7 +16,7 @@ from ordermart.operators.ranking import rank_bounded
 from ordermart.plans.analysis import delayed_orders_with_reviews, satisfaction_by
 from ordermart.plans.gold import DELIVERED, punctuality_totals
 from ordermart.plans.quality import geolocation_prefix_centroids
-from ordermart.plans.silver import silver_order_items, silver_orders, silver_reviews
+from ordermart.plans.silver import silver_order_items, silver_orders, silver_products, silver_reviews, typed_order_lines
 from ordermart.session import tune
 from ordermart.sources.raw import Sources
 
@@ -68,15 +68,11 @@ def distance_band(km):
     return F.when(km.isNull(), F.lit("unknown")).otherwise(expr)
 
 
-def delivery_distance_buckets(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame, geo: DataFrame
-) -> DataFrame:
-    """Lateness by seller-to-customer distance between postal prefix centroids."""
+def with_distance_band(rows: DataFrame, customers: DataFrame, sellers: DataFrame, geo: DataFrame) -> DataFrame:
+    """Add ``distance_band``, from the ``seller_id`` and ``customer_id`` of each row."""
     centroids = geolocation_prefix_centroids(geo).select("zip_code_prefix", "lat", "lng")
-    pairs = items.select("order_id", "seller_id").distinct()
-    facts = orders.select("order_id", "customer_id", "delivery_delay_days", "is_late")
-    seller_zip = sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("_s_zip"))
     customer_zip = customers.select("customer_id", F.col("customer_zip_code_prefix").alias("_c_zip"))
+    seller_zip = sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("_s_zip"))
     seller_at = centroids.select(
         F.col("zip_code_prefix").alias("_s_zip"), F.col("lat").alias("_s_lat"), F.col("lng").alias("_s_lng")
     )
@@ -84,14 +80,22 @@ def delivery_distance_buckets(
         F.col("zip_code_prefix").alias("_c_zip"), F.col("lat").alias("_c_lat"), F.col("lng").alias("_c_lng")
     )
     located = (
-        pairs.join(facts, "order_id", "inner")
-        .join(customer_zip, "customer_id", "left")
+        rows.join(customer_zip, "customer_id", "left")
         .transform(lambda df: lookup_join(df, seller_zip, "seller_id", "left"))
         .transform(lambda df: lookup_join(df, seller_at, "_s_zip", "left"))
         .transform(lambda df: lookup_join(df, customer_at, "_c_zip", "left"))
     )
     km = great_circle_km(F.col("_s_lat"), F.col("_s_lng"), F.col("_c_lat"), F.col("_c_lng"))
-    banded = located.withColumn("distance_band", distance_band(km))
+    return located.withColumn("distance_band", distance_band(km))
+
+
+def delivery_distance_buckets(
+    items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame, geo: DataFrame
+) -> DataFrame:
+    """Lateness by seller-to-customer distance between postal prefix centroids."""
+    pairs = items.select("order_id", "seller_id").distinct()
+    facts = orders.select("order_id", "customer_id", "delivery_delay_days", "is_late")
+    banded = with_distance_band(pairs.join(facts, "order_id", "inner"), customers, sellers, geo)
     return banded.groupBy("distance_band").agg(
         F.count(F.lit(1)).alias("pairs"),
         count_if(F.col("is_late")).alias("late_pairs"),
@@ -100,6 +104,27 @@ def delivery_distance_buckets(
     )
 
 
+def freight_by_distance_band(
+    items: DataFrame, orders: DataFrame, products: DataFrame, customers: DataFrame, sellers: DataFrame, geo: DataFrame
+) -> DataFrame:
+    """Freight per line and per kilogram by seller-to-customer distance.
+
+    The price of a kilogram is total freight over total weight, of lines that have both.
+    """
+    lines = items.select("order_id", "seller_id", "product_id", "freight_value").join(
+        orders.select("order_id", "customer_id"), "order_id"
+    )
+    banded = with_distance_band(lines, customers, sellers, geo)
+    weighed = lookup_join(banded, products.select("product_id", "product_weight_g"), "product_id", "left")
+    both = F.col("freight_value").isNotNull() & (F.col("product_weight_g") > 0)
+    grams = F.sum(F.when(both, F.col("product_weight_g")).cast("long"))
+    return weighed.groupBy("distance_band").agg(
+        F.count(F.lit(1)).alias("items"),
+        exact_mean("freight_value").alias("avg_freight"),
+        ratio(exact_sum(F.when(both, F.col("freight_value"))), grams / 1000).alias("freight_per_kg"),
+    )
+
+
 def carrier_handoff_lateness(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """How often lines reach the carrier after their shipping deadline, per seller."""
     limit = parse_timestamp("shipping_limit_date")
@@ -270,3 +295,15 @@ def delay_vs_satisfaction_by_state_job(spark: SparkSession, root: str) -> DataFr
 
 def order_cycle_times_job(spark: SparkSession, root: str) -> DataFrame:
     return order_cycle_times(Sources(tune(spark), root).shop_orders)
+
+
+def freight_by_distance_band_job(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(tune(spark), root)
+    return freight_by_distance_band(
+        typed_order_lines(src.order_lines),
+        src.shop_orders,
+        silver_products(src.products, src.category_names),
+        src.shop_customers,
+        src.sellers,
+        src.table("postal_points"),
+    )

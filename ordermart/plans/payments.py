@@ -1,4 +1,4 @@
-"""Payment reports: payment mix per month, instalment profile and voucher use by state."""
+"""Payment reports: payment mix per month, instalments and when they fall due, and voucher use by state."""
 
 from __future__ import annotations
 
@@ -52,6 +52,31 @@ def installment_profile(payments: DataFrame) -> DataFrame:
     return totals.withColumn("payment_share", ratio(F.col("payments"), all_cards))
 
 
+def instalment_receivables_by_month(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Card payments spread in equal parts over the months after the purchase.
+
+    Payments are first summed per purchase month and number of instalments, so only
+    those few totals are spread. A missing number of instalments, or one below 1, counts as 1.
+    """
+    parts = F.greatest(F.coalesce(parse_int("payment_installments"), F.lit(1)), F.lit(1))
+    cards = payments.where(F.col("payment_type") == CREDIT_CARD).select(
+        "order_id", parts.alias("parts"), parse_decimal("payment_value").alias("_value")
+    )
+    bought = orders.select("order_id", F.trunc(parse_timestamp("order_purchase_timestamp"), "month").alias("_month"))
+    totals = (
+        cards.where(F.col("_value").isNotNull())
+        .join(bought.where(F.col("_month").isNotNull()), "order_id")
+        .groupBy("_month", "parts")
+        .agg(F.count(F.lit(1)).alias("_payments"), F.sum("_value").alias("_sum"))
+    )
+    due = totals.withColumn("_part", F.explode(F.sequence(F.lit(1), F.col("parts"))))
+    return due.groupBy(month_of(F.add_months("_month", F.col("_part"))).alias("due_month")).agg(
+        F.sum("_payments").alias("instalments"),
+        F.sum(ratio("_sum", "parts")).alias("amount"),
+        F.sum(F.when(F.col("_part") == F.col("parts"), F.col("_payments")).otherwise(0)).alias("last_instalments"),
+    )
+
+
 def voucher_usage_by_state(payments: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Share of paid orders that used a voucher, per customer state."""
     per_order = payments.groupBy("order_id").agg(count_if(F.col("payment_type") == VOUCHER).alias("_vouchers"))
@@ -78,3 +103,8 @@ def installment_profile_job(spark: SparkSession, root: str) -> DataFrame:
 def voucher_usage_by_state_job(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(tune(spark), root)
     return voucher_usage_by_state(src.order_payments, src.shop_orders, src.shop_customers)
+
+
+def instalment_receivables_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(tune(spark), root)
+    return instalment_receivables_by_month(src.order_payments, src.shop_orders)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.metrics import count_if, exact_mean, exact_sum, exact_sum_decimal, ratio
 from ordermart.functions.parsing import month_of
-from ordermart.operators.ranking import top_k_per_group
-from ordermart.plans.gold import DELIVERED, delivered_sales_lines
+from ordermart.operators.ranking import global_position, running_total, top_k_per_group
+from ordermart.plans.gold import DELIVERED, delivered_sales_lines, filter_delivered
 from ordermart.plans.silver import (
     order_facts,
     silver_order_items,
@@ -23,6 +23,9 @@ from ordermart.session import tune
 from ordermart.sources.raw import Sources
 
 CATEGORY = "product_category_name_english"
+# Product classes by the share of revenue that better-selling products hold: (class, share below).
+ABC_CLASSES = (("A", "0.80"), ("B", "0.95"))
+LAST_CLASS = "C"
 
 
 def delivered_lines(src: Sources, with_state: bool = False) -> DataFrame:
@@ -215,6 +218,30 @@ def freight_share_by_category(lines: DataFrame) -> DataFrame:
     )
 
 
+def product_abc_classes(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Products by delivered revenue, with class A for those that make up most of it.
+
+    Products without revenue are left out. Shares are compared as exact decimals.
+    """
+    sold = lines.select("order_id", "product_id", "price").join(filter_delivered(orders).select("order_id"), "order_id")
+    revenue = sold.groupBy("product_id").agg(exact_sum_decimal("price").alias("_revenue")).where("_revenue > 0")
+    ranked = global_position(revenue, [F.col("_revenue").desc(), F.col("product_id").asc_nulls_first()])
+    summed = running_total(ranked.drop("_total"), "_revenue", "_position", "_sum")
+    total = F.lit(ranked.agg(F.sum("_revenue")).first()[0]).cast("decimal(38,8)")
+    before = (F.col("_sum") - F.col("_revenue")).cast("decimal(34,4)")
+    label = F.lit(LAST_CLASS)
+    for name, share in reversed(ABC_CLASSES):
+        limit = total.cast("decimal(34,4)") * F.lit(share).cast("decimal(3,2)")
+        label = F.when(before < limit, name).otherwise(label)
+    return summed.select(
+        "product_id",
+        F.col("_revenue").cast("double").alias("revenue"),
+        (F.col("_position") + 1).alias("revenue_rank"),
+        ratio("_sum", total).alias("cumulative_share"),
+        label.alias("abc_class"),
+    )
+
+
 def seller_churn(lines: DataFrame, orders: DataFrame, window_days: int = 90) -> DataFrame:
     """Sellers with orders purchased in 2018 but none in the last ``window_days`` days of data.
 
@@ -319,3 +346,8 @@ def seller_churn_job(spark: SparkSession, root: str) -> DataFrame:
 def seller_cancellation_rate_job(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(tune(spark), root)
     return seller_cancellation_rate(src.order_lines, src.shop_orders)
+
+
+def product_abc_classes_job(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(tune(spark), root)
+    return product_abc_classes(typed_order_lines(src.order_lines), src.shop_orders)

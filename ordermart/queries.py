@@ -104,4 +104,10 @@ QUERIES: dict[str, Job] = {
     "kmeans_customer_segments": models.kmeans_customer_segments_job,
     "order_cycle_times": delivery.order_cycle_times_job,
     "seller_cancellation_rate": sales.seller_cancellation_rate_job,
+    "order_field_changes": changefeed.order_field_changes_job,
+    "instalment_receivables_by_month": payments.instalment_receivables_by_month_job,
+    "review_answer_backlog": reviews.review_answer_backlog_job,
+    "repeated_review_comments": reviews.repeated_review_comments_job,
+    "product_abc_classes": sales.product_abc_classes_job,
+    "freight_by_distance_band": delivery.freight_by_distance_band_job,
 }
