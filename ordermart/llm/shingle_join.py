@@ -29,14 +29,12 @@ from ordermart.sources.raw import source_path
 # Sizes within one class differ by at most this factor; a set near the upper edge
 # of its class also meets the next class.
 CLASS_RATIO = 1.37
-# Empty ranges a set may have before its empty ranges must take part as well.
+# Ranges of which two similar sets must share one more, so that a few may be empty.
 SPARE = 2
-# Below this threshold ranges hold few shingles, so a common passage alone can fill one. Sets with at
-# least MANY_RANGES ranges then have to share SHARED of them with the first set of their groups. Sets at
-# the threshold agree in a third of their ranges on average, so the chance to miss one is far below 1e-6.
-STRONG_PERCENT = 90
-MANY_RANGES = 25
-SHARED = 3
+# Orders of the shingles that a set with too many empty ranges tries before its empty ranges take part.
+ORDERS = 4
+# Lowest threshold at which the keys are few enough to be stored.
+STORED_PERCENT = 90
 # Shingles in one block of a cluster; bounds the memory of a comparison task.
 BLOCK_SHINGLES = 1_000_000
 
@@ -88,19 +86,28 @@ def size_classes(largest: int, percent: int) -> np.ndarray:
     return np.array(bounds)
 
 
+def most_different(smaller: int, larger: int, percent: int) -> int:
+    """Most shingles that are in only one of two similar sets of at most these sizes."""
+    return (smaller + larger) * (100 - percent) // (100 + percent)
+
+
 def ranges_of(label: int, percent: int, classes: np.ndarray) -> int:
-    """Number of ranges for sets that meet in a size class; 0 if only equal sets are similar."""
-    differ = 2 * (int(classes[label + 1]) - 1) * (100 - percent) // (100 + percent)
-    return differ + 1 + SPARE if differ else 0
+    """Number of ranges for sets that meet in a size class; 0 if only equal sets are similar.
+
+    The smaller a range is, the more of them are empty, so more are added to make up for those.
+    """
+    least, most = int(classes[label]), int(classes[label + 1]) - 1
+    differ = most_different(most, most, percent)
+    return differ + 1 + SPARE + int(1.5 * differ * np.exp(-least / differ)) if differ else 0
 
 
 def prefix_keys(sets: np.ndarray, percent: int, classes: np.ndarray) -> np.ndarray:
     """Group keys of one set: a hash for each range of hash space, size class and content.
 
-    Two sets of at most m shingles over the threshold differ in at most
-    2m(100-p)/(100+p) shingles. With ``SPARE + 1`` ranges more than that, so many
-    ranges agree that one of them is not empty, unless both sets have more empty
-    ranges than ``SPARE``; such sets also send keys for their empty ranges.
+    Two similar sets differ in at most ``most_different`` ranges and agree in all others.
+    If either has fewer empty ranges than they agree in, one of these is not empty and its
+    key brings them together. A set with more empty ranges also sends the keys under the next order of its shingles, and
+    after the last order those of its empty ranges, so two such sets meet there.
     """
     n, keys = len(sets), [np.zeros(0, np.uint64)]
     own = int(np.searchsorted(classes, n, side="right")) - 1
@@ -110,25 +117,26 @@ def prefix_keys(sets: np.ndarray, percent: int, classes: np.ndarray) -> np.ndarr
         ranges = ranges_of(label, percent, classes)
         if not ranges:
             continue
+        # In the next class a set meets only larger ones.
+        largest = int(classes[label + 1]) - 1
+        agree = ranges - most_different(int(classes[own + 1]) - 1, largest, percent)
         edges = np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges)
-        cuts = np.concatenate([[0], np.searchsorted(sets, edges), [n]])
-        total = np.concatenate([[np.uint64(0)], np.cumsum(scramble(sets), dtype=np.uint64)])
-        content = total[cuts[1:]] - total[cuts[:-1]]
-        filled = cuts[1:] > cuts[:-1]
-        weak = percent < STRONG_PERCENT and ranges >= MANY_RANGES
-        if ranges - filled.sum() > SPARE and not weak:
-            filled[:] = True
-        place = np.arange(ranges, dtype=np.uint64) + np.uint64(label << 32)
-        keys.append(scramble(content * BASE + scramble(place))[filled])
+        for order in range(ORDERS):
+            values = np.sort(scramble(sets + np.uint64(order))) if order else sets
+            cuts = np.concatenate([[0], np.searchsorted(values, edges), [n]])
+            total = np.concatenate([[np.uint64(0)], np.cumsum(scramble(values), dtype=np.uint64)])
+            content = total[cuts[1:]] - total[cuts[:-1]]
+            filled = cuts[1:] > cuts[:-1]
+            enough = ranges - filled.sum() < agree
+            if not enough and order == ORDERS - 1:
+                filled[:] = True
+            place = np.arange(ranges, dtype=np.uint64) + np.uint64((label * ORDERS + order) << 32)
+            keys.append(scramble(content * BASE + scramble(place))[filled])
+            if enough:
+                break
     return np.concatenate(keys)
 
 
-def smallest_with_ranges(ranges: int, percent: int) -> int:
-    """Size from which on every class that a set meets in has at least so many ranges."""
-    classes = size_classes(100 * ranges, percent)
-    return next(int(low) for i, low in enumerate(classes) if ranges_of(i, percent, classes) >= ranges)
-
-
 def _documents(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
@@ -183,7 +191,7 @@ def _shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
 def linked_members(
     sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Compare every member of ``left`` with every member of ``right``.
+    """Compare every member of ``left`` with all members of ``right`` whose size allows similarity.
 
     Returns each member's number of links and one member of its connected group.
     """
@@ -199,17 +207,21 @@ def linked_members(
             i = root[i]
         return i
 
-    others = np.concatenate([codes[starts[j] : starts[j + 1]] for j in right])
-    bounds = np.concatenate([[0], np.cumsum(size[right])])[:-1]
     same = np.array_equal(left, right)
+    right = right[np.argsort(size[right], kind="stable")]
+    left = right if same else left
+    others = np.concatenate([codes[starts[j] : starts[j + 1]] for j in right])
+    bounds = np.concatenate([[0], np.cumsum(size[right])])
+    first = np.searchsorted(100 * size[right], percent * size[left])
+    last = np.searchsorted(percent * size[right], 100 * size[left], side="right")
     for k, i in enumerate(left):
-        if same and k + 1 == len(right):
-            break
+        begin, end = k + 1 if same else first[k], last[k]
+        if begin >= end:
+            continue
         own = codes[starts[i] : starts[i + 1]]
         mark[own] = 1
-        skip = k + 1 if same else 0
-        rest, at = right[skip:], bounds[skip:]
-        common = np.add.reduceat(mark[others[at[0] :]], at - at[0])
+        rest, at = right[begin:end], bounds[begin:end]
+        common = np.add.reduceat(mark[others[at[0] : bounds[end]]], at - at[0])
         mark[own] = 0
         hits = rest[100 * common >= percent * (len(own) + size[rest] - common)]
         links[i] += len(hits)
@@ -273,23 +285,14 @@ def near_duplicate_groups(documents: DataFrame, width: int = 3, percent: int = 9
     keys = texts.select("text").mapInArrow(
         lambda b: _keys(b, width, percent), "key long, set_id long"
     )
-    # Weak keys are many: they are shuffled once for both uses instead of being stored.
-    keys = materialize(keys) if percent >= STRONG_PERCENT else keys.repartition("key")
+    # Many keys are shuffled once for both uses instead of being stored.
+    keys = materialize(keys) if percent >= STORED_PERCENT else keys.repartition("key")
     shared = (
         keys.groupBy("key")
         .agg(F.min("set_id").alias("lead"), F.max("set_id").alias("last"))
         .where("lead < last")
     )
     meeting = keys.join(shared, "key").select(F.col("lead").alias("order_id"), F.col("set_id").alias("node"))
-    if percent < STRONG_PERCENT:
-        few = F.col("n_shingles") < smallest_with_ranges(MANY_RANGES, percent)
-        sizes = table.where("set_id is not null").groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"))
-        counted = meeting.groupBy("order_id", "node").agg(F.count("*").alias("n"))
-        meeting = (
-            counted.join(sizes, counted["node"] == sizes["set_id"])
-            .where(few | (F.col("n") >= SHARED))
-            .select("order_id", "node")
-        )
     clusters = connected_components(meeting.distinct())
     verified = _verified_links(texts, table, clusters, width, percent)
     linked = verified.where("linked != set_id").select(

@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import random
 import re
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 
 from ordermart.llm.repeated_text import remove_repeated_passages, sliding_min
 from ordermart.llm.shingle_join import linked_members, near_duplicate_groups
+from tests.llm.conftest import prose
 
 
 def words(text):
@@ -35,6 +37,25 @@ def test_groups_equal_all_pairs(documents, corpus, width, percent):
     }
 
 
+def test_near_copies_among_many_texts_of_one_template(spark):
+    """Two near copies meet although each shares passages with other texts, all made up from templates."""
+    rows, linked = [], set()
+    for seed in (10, 12, 14, 16, 17):
+        rng, template = random.Random(seed), prose(seed, 110).split()
+        texts = [" ".join(template)]
+        for edits in [2] + [10] * 200:
+            places = set(rng.sample(range(5, 105), edits))
+            texts.append(" ".join(f"{w}{rng.random()}" if k in places else w for k, w in enumerate(template)))
+        sets = [shingles(t, 5) for t in texts]
+        for a, b in itertools.combinations(range(len(sets)), 2):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                linked |= {len(rows) + a, len(rows) + b}
+        rows += [(len(rows) + i, t) for i, t in enumerate(texts)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80)
+    assert len(linked) >= 10
+    assert {r.doc_id for r in found.where("n_links > 0").collect()} == linked
+
+
 def test_groups_of_an_empty_table_and_repeated_rows(documents):
     assert near_duplicate_groups(documents.limit(0)).count() == 0
     twice = documents.where("doc_id in (1, 40, 50)").union(documents.where("doc_id in (1, 40)"))
