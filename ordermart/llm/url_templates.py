@@ -1,8 +1,8 @@
 """URL filtering by host rules and by templates of paths, judged from labelled pages.
 
-The paths of each host form a tree. A segment that varies from page to page (it holds
-a number, or is rare among its siblings) becomes a wildcard, so thousands of addresses
-share one template. Branches under the same parent whose share of poor pages does not
+The paths of each host form a tree as deep as they are. A segment that varies from page
+to page (it holds a number, or has too few pages to judge) becomes a wildcard, so
+thousands of addresses share one template. Branches under the same parent whose share of poor pages does not
 differ significantly from their common share are merged. A template is rejected when
 its share of poor pages, smoothed towards that of its parent, is too high.
 """
@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from ordermart.session import materialize
 from ordermart.sources.raw import source_path
 
-DEPTH = 4  # path segments in a template
-RARE = 0.02  # share among its siblings below which a segment is variable
+FEWEST = 10  # pages with a segment, below which it is variable
 SMOOTHING = 10.0  # labelled pages that the parent's share counts for
 DEVIATION = 2.0  # standard errors by which a separate branch differs
 REJECT = 0.5  # share of poor pages
@@ -52,25 +51,36 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
 
 
 def with_templates(pages: DataFrame) -> DataFrame:
-    """Add ``templates``: the host and each longer template of the path, to ``DEPTH`` segments."""
+    """Add ``templates``: the host and each longer template of the path.
+
+    The tree grows by one level at a time over the distinct paths without their numbers.
+    Under a template with fewer than ``FEWEST`` pages, one wildcard stands for the rest.
+    """
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    pages = pages.withColumn("_segments", segments).withColumn("templates", F.array("host"))
-    for depth in range(DEPTH):
-        parent = F.element_at("templates", -1)
-        own = F.get("_segments", F.lit(depth))
-        level = pages.withColumn("_parent", parent).withColumn(
-            "_segment", F.when(own.rlike("[0-9]"), "*").otherwise(own)
-        )
-        counts = level.where("_segment is not null").groupBy("_parent", "_segment").agg(F.count("*").alias("_n"))
+    shape = F.transform(segments, lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))
+    pages = pages.withColumn("_shape", F.concat(F.array("host"), shape))
+    level = materialize(
+        pages.groupBy("_shape")
+        .agg(F.count("*").alias("_pages"))
+        .select("_shape", "_pages", F.slice("_shape", 1, 1).alias("templates"), (F.size("_shape") == 1).alias("_ended"))
+    )
+    tree, depth = level.where("_ended"), 1
+    while not (going := level.where("not _ended")).isEmpty():
+        going = going.withColumn("_parent", F.element_at("templates", -1)).withColumn("_segment", F.get("_shape", F.lit(depth)))
+        counts = going.groupBy("_parent", "_segment").agg(F.sum("_pages").alias("_n"))
         siblings = counts.groupBy("_parent").agg(F.sum("_n").alias("_all"))
-        common = counts.join(siblings, "_parent").where(F.col("_n") >= RARE * F.col("_all"))
-        level = level.join(common.select("_parent", "_segment", F.lit(True).alias("_common")), ["_parent", "_segment"], "left")
-        segment = F.when(F.col("_common"), F.col("_segment")).otherwise("*")
-        longer = F.concat("templates", F.array(F.concat_ws("/", "_parent", segment)))
-        pages = level.withColumn(
-            "templates", F.when(F.col("_segment").isNull(), F.col("templates")).otherwise(longer)
-        ).drop("_parent", "_segment", "_common")
-    return pages.drop("_segments")
+        segment = F.when(F.col("_n") >= FEWEST, F.col("_segment")).otherwise("*")
+        depth += 1
+        level = materialize(
+            going.join(counts.join(siblings, "_parent"), ["_parent", "_segment"]).select(
+                "_shape",
+                "_pages",
+                F.concat("templates", F.array(F.concat_ws("/", "_parent", segment))).alias("templates"),
+                ((F.size("_shape") == depth) | (F.col("_all") < FEWEST)).alias("_ended"),
+            )
+        )
+        tree = tree.unionByName(level.where("_ended"))
+    return pages.join(tree.select("_shape", "templates"), "_shape").drop("_shape")
 
 
 def judge_templates(pages: DataFrame) -> DataFrame:
@@ -86,7 +96,7 @@ def judge_templates(pages: DataFrame) -> DataFrame:
         "template", ((F.col("poor") + SMOOTHING * overall) / (F.col("n") + SMOOTHING)).alias("poor_share")
     )
     done = shares
-    for depth in range(1, DEPTH + 1):
+    for depth in range(1, (counts.agg(F.max("depth")).first()[0] or 0) + 1):
         above = shares.select(F.col("template").alias("parent"), F.col("poor_share").alias("_above"))
         branch = counts.where(F.col("depth") == depth).join(above, "parent")
         error = F.sqrt(F.col("_above") * (1 - F.col("_above")) / F.col("n"))
@@ -95,8 +105,10 @@ def judge_templates(pages: DataFrame) -> DataFrame:
         merged = branch.where("_alike").groupBy("parent").agg(F.sum("poor").alias("_poor"), F.sum("n").alias("_n"))
         poor = F.when(F.col("_alike"), F.col("_poor")).otherwise(F.col("poor"))
         n = F.when(F.col("_alike"), F.col("_n")).otherwise(F.col("n"))
-        shares = branch.join(merged, "parent", "left").select(
-            "template", ((poor + SMOOTHING * F.col("_above")) / (n + SMOOTHING)).alias("poor_share")
+        shares = materialize(
+            branch.join(merged, "parent", "left").select(
+                "template", ((poor + SMOOTHING * F.col("_above")) / (n + SMOOTHING)).alias("poor_share")
+            )
         )
         done = done.unionByName(shares)
     return done

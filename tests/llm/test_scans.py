@@ -77,6 +77,19 @@ def test_urls_follow_the_longest_rule_else_their_template(spark):
     assert filter_urls(pages.limit(0), labels).count() == 0
 
 
+def test_poor_pages_are_found_in_small_sections_and_deep_paths(spark):
+    """One poor section among sixty good ones, and one poor folder below five shared ones, in made-up addresses."""
+    names = [f"{a}{b}" for a in "abcdefgh" for b in "abcdefgh"][:60]
+    rows = [(k * 100 + i, f"http://big.example.org/{name}/{i}") for k, name in enumerate(names) for i in range(33)]
+    rows += [(10_000 + i, f"http://big.example.org/spam/{i}") for i in range(30)]
+    rows += [(20_000 + i, f"http://deep.example.org/a/b/c/d/e/{'spam' if i % 4 == 0 else 'news'}/{i}") for i in range(200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    poor = F.col("url").contains("spam").cast("int").alias("poor")
+    found = filter_urls(pages, pages.where("page_id % 8 < 5").select("page_id", poor))
+    wrong = found.where((F.col("verdict") == "block") != F.col("path").contains("spam"))
+    assert found.count() == len(rows) and wrong.count() == 0
+
+
 QUESTION = "a train leaves the station with 40 passengers and travels 300 km in 3 hours how fast does the train go"
 
 
