@@ -8,6 +8,9 @@ data, never from positions.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,8 +96,8 @@ UPDATE_SCHEMA = T.StructType(
 )
 
 
-# Sources with free text, whose values may hold line breaks.
-FREE_TEXT_SOURCES = ("order_reviews",)
+# Stands for an unquoted empty CSV field while a file is parsed; no export holds this text.
+CSV_NULL = "\0\0null"
 # Setting of the session that names the format of the raw sources: parquet or csv.
 FORMAT_SETTING = "ordermart.source.format"
 
@@ -111,40 +114,65 @@ def source_path(root: str, name: str, fmt: str = "parquet") -> str:
 def read_source(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw source from ``root``.
 
-    Parquet keeps the file's own (text) columns. CSV is read with an all-text
-    schema taken from the header: quoted fields may hold commas, quotes and
-    line breaks, empty fields become NULL only when unquoted, and spaces are kept.
+    Parquet keeps the file's own (text) columns. CSV is read as ``read_text_csv`` says.
     """
     path = source_path(root, name, fmt)
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        return read_text_csv(spark, path, SOURCE_COLUMNS.get(name), multi_line=name in FREE_TEXT_SOURCES)
+        return read_text_csv(spark, path, SOURCE_COLUMNS.get(name))
     raise ValueError(f"unsupported source format: {fmt}")
 
 
-def read_text_csv(
-    spark: SparkSession, path: str, columns: tuple[str, ...] | None = None, multi_line: bool = True
-) -> DataFrame:
-    """Read CSV with a header as all-text columns, matched by name and not by position.
+def csv_layouts(spark: SparkSession, path: str) -> DataFrame:
+    """How the CSV files under ``path`` are laid out: one row per kind, with its ``files``.
 
-    Free text may hold line breaks. That needs ``multi_line``, which reads each file in
-    one task, so such exports are expected as many files. A CR LF inside a quoted
-    value is then read as a single LF.
+    ``header`` is the first line, ``crlf`` tells that lines end in CR LF, and ``spans`` that
+    some value holds a line break: then a line has an odd number of quotes.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("multiLine", multi_line)
-        .option("escape", '"')
-        .option("quote", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", None)
-        .option("emptyValue", "")
-        .option("encoding", "UTF-8")
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("at"),
+        (F.length(F.regexp_replace("value", '[^"]', "")) % 2).alias("odd"),
     )
-    table = reader.option("inferSchema", False).csv(path)
-    return table.select(*columns) if columns else table
+    per_file = lines.groupBy("file").agg(F.min_by("value", "at").alias("first"), F.max("odd").alias("odd"))
+    return per_file.groupBy(
+        F.regexp_replace("first", "\r$", "").alias("header"),
+        F.col("first").endswith("\r").alias("crlf"),
+        (F.col("odd") == 1).alias("spans"),
+    ).agg(F.sort_array(F.collect_list("file")).alias("files"))
+
+
+def read_text_csv(spark: SparkSession, path: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Read CSV files with headers as all-text columns, matched by each file's own header.
+
+    An unquoted empty field is NULL and a quoted one is empty text. Spaces, quotes, commas and
+    line breaks inside values stay as they are. A first pass over the lines finds the layout of
+    every file, and files of one layout are read together. Only files with line breaks inside values
+    are read whole by one task; all others are split. Without ``columns``, the result has those of
+    the first layout. Files without a line are skipped.
+    """
+    tables = []
+    # One small row per layout and the names of the files reach the driver.
+    for layout in csv_layouts(spark, path).orderBy("header", "crlf", "spans").collect():
+        reader = (
+            spark.read.option("header", True)
+            .option("multiLine", layout.spans)
+            .option("lineSep", "\r\n" if layout.crlf else "\n")
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", CSV_NULL)
+            .option("emptyValue", "")
+            .option("maxCharsPerColumn", -1)
+        )
+        table = reader.csv([unquote(file) for file in layout.files])
+        columns = columns or tuple(table.columns)
+        tables.append(table.select(*columns))
+    if not tables:
+        return spark.createDataFrame([], text_schema(columns or ()))
+    return reduce(DataFrame.unionByName, tables)
 
 
 def read_updates(spark: SparkSession, root: str) -> DataFrame:

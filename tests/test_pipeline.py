@@ -32,8 +32,7 @@ def test_csv_keeps_free_text_zeros_and_spaces(spark):
     df = read_text_csv(spark, path)
     rows = {r.review_id: r for r in df.collect()}
     assert df.columns == ["review_id", "order_id", "review_comment_message", "zip"]
-    # The parser reads a CR LF inside quotes as one LF; the comment stays one value.
-    assert rows["r1"].review_comment_message == 'ok, "good"\nthanks'
+    assert rows["r1"].review_comment_message == 'ok, "good"\r\nthanks'
     assert rows["r1"].zip == "01037"
     assert rows["r2"].review_comment_message == "NA"
     assert rows["r3"].review_comment_message == "   "
