@@ -47,23 +47,28 @@ def delivered_sales_lines(items: DataFrame, products: DataFrame, orders: DataFra
 
 def sales_by_category(lines: DataFrame) -> DataFrame:
     """Revenue, orders, items and mean prices per English category, ranked by revenue."""
-    totals = lines.groupBy("product_category_name_english").agg(
-        exact_sum("price").alias("total_revenue"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count(F.lit(1)).alias("total_items_sold"),
-        exact_sum_decimal("price").alias("_price_sum"),
-        F.count("price").alias("_price_count"),
+    return ranked_category_sales(
+        lines.groupBy("product_category_name_english").agg(
+            exact_sum("price").alias("revenue"),
+            F.count_distinct("order_id").alias("orders"),
+            F.count(F.lit(1)).alias("items"),
+            F.count("price").alias("prices"),
+        )
     )
-    totals = totals.select(
+
+
+def ranked_category_sales(totals: DataFrame) -> DataFrame:
+    """Category sales from each category's revenue, orders, items and number of known prices."""
+    sales = totals.select(
         "product_category_name_english",
-        "total_revenue",
-        "total_orders",
-        "total_items_sold",
-        ratio("total_revenue", "total_orders").alias("avg_order_ticket"),
-        ratio(F.col("_price_sum").cast("double"), "_price_count").alias("avg_item_price"),
+        F.col("revenue").alias("total_revenue"),
+        F.col("orders").alias("total_orders"),
+        F.col("items").alias("total_items_sold"),
+        ratio("revenue", "orders").alias("avg_order_ticket"),
+        ratio("revenue", "prices").alias("avg_item_price"),
     )
     return rank_bounded(
-        totals,
+        sales,
         [F.col("total_revenue").desc_nulls_last(), F.col("avg_order_ticket").desc_nulls_last()],
         "revenue_rank",
     )
@@ -154,6 +159,11 @@ def gold_seller_scorecard(
         F.sum("scored_reviews").alias("scored_reviews"),
         F.sum("score_sum").alias("score_sum"),
     )
+    return seller_scores(per_seller, min_orders)
+
+
+def seller_scores(per_seller: DataFrame, min_orders: int = MIN_SELLER_ORDERS) -> DataFrame:
+    """The scorecard of sellers with enough delivered orders and a review, from their totals."""
     eligible = per_seller.where(
         (F.col("delivered_orders") >= min_orders) & (F.col("review_rows") > 0)
     )

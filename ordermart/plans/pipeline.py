@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql import types as T
 
 from ordermart.plans.gold import gold_delivery_performance, gold_sales_by_category, gold_seller_scorecard
 from ordermart.plans.silver import silver_order_items, silver_orders, silver_products, silver_reviews
-from ordermart.session import checkpoint_root, tune
+from ordermart.session import materialize, tune
 from ordermart.sources.raw import BRONZE_SOURCES, read_source, stamp_load_time
 from ordermart.sources.tables import Layer, replace_tables
 
@@ -25,18 +27,42 @@ BRONZE_PREFIX = "tbl_"
 LAYERS = ("bronze", "silver", "gold")
 SILVER_TABLES = ("orders", "order_items", "products", "reviews")
 GOLD_TABLES = ("sales_by_category", "delivery_performance", "seller_scorecard")
+# Sources whose exports are merged into bronze, with the columns that identify a row.
+MERGE_KEYS = {
+    "shop_orders": ("order_id",),
+    "shop_customers": ("customer_id",),
+    "order_payments": ("order_id", "payment_sequential"),
+    "order_lines": ("order_id", "order_item_id"),
+    "sellers": ("seller_id",),
+    "products": ("product_id",),
+    "category_names": ("product_category_name",),
+    "order_reviews": ("review_id", "order_id"),
+}
+# Every table of a whole refresh, by layer.
+LAYER_TABLES = (
+    *[("bronze", BRONZE_PREFIX + name) for name in BRONZE_SOURCES],
+    *[("silver", name) for name in SILVER_TABLES],
+    *[("gold", name) for name in GOLD_TABLES],
+)
 
 _COUNT_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
 )
 
 
-def default_layers(spark: SparkSession, catalog: str | None = None, schemas: Sequence[str] = LAYERS) -> dict[str, Layer]:
-    """Layers in the session catalog; new schemas are placed under the shared checkpoint folder."""
-    root = checkpoint_root(spark).rstrip("/")
+def default_layers(
+    catalog: str | None = None,
+    schemas: Sequence[str] = LAYERS,
+    fmt: str = "parquet",
+    location: str | None = None,
+) -> dict[str, Layer]:
+    """The three layers as schemas of one catalog, with tables of one format.
+
+    New schemas lie under ``location``, or where the catalog puts them (its warehouse).
+    """
     return {
-        layer: Layer(schema, catalog=catalog, location=f"{root}/lakehouse/{schema}")
-        for layer, schema in zip(LAYERS, schemas)
+        layer: Layer(schema, catalog, f"{location.rstrip('/')}/{schema}" if location else None, fmt)
+        for layer, schema in zip(LAYERS, schemas, strict=True)
     }
 
 
@@ -63,6 +89,45 @@ def bronze_ingest(
     return spark.createDataFrame(rows, schema)
 
 
+def merge_export(
+    spark: SparkSession,
+    root: str,
+    bronze: Layer,
+    sources: Sequence[str] = tuple(MERGE_KEYS),
+    fmt: str = "csv",
+) -> DataFrame:
+    """Merge an export into the bronze tables by key and count what it brought.
+
+    New keys are inserted. Rows that differ in any column replace the stored ones and get this
+    run's load time; all others keep theirs, and nothing is deleted. NULL equals only NULL. Of rows
+    repeated under one new or changed key, one is stored. A table that is missing starts empty. Merging
+    an export again changes nothing, so a run that stopped can simply be repeated.
+    """
+    stamp = spark.range(1).select(F.current_timestamp()).first()[0]
+    counts = []
+    for name in sources:
+        table, keys = BRONZE_PREFIX + name, MERGE_KEYS[name]
+        incoming = as_text(read_source(spark, root, name, fmt))
+        if not bronze.exists(spark, table):
+            bronze.replace(stamp_load_time(incoming.limit(0), at=stamp), table)
+        stored = bronze.read(spark, table).select(F.struct(*incoming.columns).alias("stored"))
+        same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"stored.{k}")) for k in keys])
+        compared = incoming.join(stored, same_key, "left").where(
+            F.col("stored").isNull() | ~F.struct(*incoming.columns).eqNullSafe(F.col("stored"))
+        )
+        changes = materialize(compared.withColumn("_known", F.col("stored").isNotNull()).drop("stored"))
+        inserted, updated = (changes.where(F.col("_known") == known).count() for known in (False, True))
+        if inserted or updated:
+            rows = stamp_load_time(changes.drop("_known").dropDuplicates(list(keys)), at=stamp)
+            bronze.merge(rows, table, keys)
+        unchanged = incoming.count() - inserted - updated
+        counts.append((table, inserted, updated, unchanged, bronze.read(spark, table).count()))
+    return spark.createDataFrame(
+        counts,
+        "table_name string, rows_inserted bigint, rows_updated bigint, rows_unchanged bigint, row_count bigint",
+    )
+
+
 def _bronze(spark: SparkSession, bronze: Layer, name: str) -> DataFrame:
     return bronze.read(spark, BRONZE_PREFIX + name).drop("meta_updated_ts")
 
@@ -115,7 +180,7 @@ def raw_to_gold_refresh(
     Returns (layer, table_name, row_count) for every table of the three layers.
     """
     tune(spark)
-    layers = layers or default_layers(spark)
+    layers = layers or default_layers()
     bronze, silver, gold = layers["bronze"], layers["silver"], layers["gold"]
     steps = LAYERS[LAYERS.index(start_at):]
     if "bronze" in steps:
@@ -124,34 +189,39 @@ def raw_to_gold_refresh(
         silver_refresh(spark, bronze, silver)
     if "gold" in steps:
         gold_refresh(spark, silver, gold)
-    rows = []
-    for layer_name, names in (
-        ("bronze", [BRONZE_PREFIX + s for s in BRONZE_SOURCES]),
-        ("silver", list(SILVER_TABLES)),
-        ("gold", list(GOLD_TABLES)),
-    ):
-        layer = layers[layer_name]
-        rows += [(layer_name, n, layer.read(spark, n).count()) for n in names]
+    rows = [(layer, name, layers[layer].read(spark, name).count()) for layer, name in LAYER_TABLES]
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
 
+def filled_values(spark: SparkSession, layers: dict[str, Layer]) -> DataFrame:
+    """Rows and non-NULL values of every table of the three layers, to compare two refreshes."""
+    rows = []
+    for layer, name in LAYER_TABLES:
+        table = layers[layer].read(spark, name)
+        found = table.agg(F.count("*"), *[F.count(c) for c in table.columns]).first()
+        rows.append((layer, name, found[0], sum(found[1:])))
+    return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint, filled_values bigint")
+
+
 # ---------------------------------------------------------------- jobs
 
 
 def bronze_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    return bronze_ingest(tune(spark), root, default_layers(spark)["bronze"])
+    return bronze_ingest(tune(spark), root, default_layers()["bronze"])
 
 
 def silver_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     """Load bronze from the sources in ``root``, then rebuild silver from it."""
-    layers = default_layers(tune(spark))
+    tune(spark)
+    layers = default_layers()
     bronze_ingest(spark, root, layers["bronze"])
     return silver_refresh(spark, layers["bronze"], layers["silver"])
 
 
 def gold_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     """Bring bronze and silver up to date from the sources, then rebuild gold."""
-    layers = default_layers(tune(spark))
+    tune(spark)
+    layers = default_layers()
     bronze_ingest(spark, root, layers["bronze"])
     silver_refresh(spark, layers["bronze"], layers["silver"])
     return gold_refresh(spark, layers["silver"], layers["gold"])
