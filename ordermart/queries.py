@@ -7,16 +7,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.plans import (
+    addresses,
     analysis,
     baskets,
     changefeed,
     customers,
     delivery,
-    models,
+    forecast,
     gold,
+    incremental,
+    models,
     payments,
     pipeline,
     quality,
+    retention,
     reviews,
     sales,
     silver,
@@ -110,4 +114,9 @@ QUERIES: dict[str, Job] = {
     "repeated_review_comments": reviews.repeated_review_comments_job,
     "product_abc_classes": sales.product_abc_classes_job,
     "freight_by_distance_band": delivery.freight_by_distance_band_job,
+    "order_changes_to_gold": incremental.order_changes_to_gold_job,
+    "city_name_cleanup": addresses.city_name_cleanup_job,
+    "expired_persons_purge": retention.expired_persons_purge_job,
+    "category_demand_forecast": forecast.category_demand_forecast_job,
+    "stream_stalled_shipments": streams.stream_stalled_shipments_job,
 }

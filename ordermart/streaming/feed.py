@@ -20,6 +20,7 @@ from ordermart.streaming.sinks import BucketedUpsertTable, KeyedSnapshotSink
 LATE_ARRIVAL = "30 days 1 minute"
 SESSION_GAP_SECONDS = 3 * 24 * 3600
 LATE_ARRIVAL_MICROS = 3_600_000_000
+STALLED_AFTER_DAYS = 14
 MERGED_COLUMNS = (*ORDER_COLUMNS, "last_update_id")
 
 
@@ -137,6 +138,39 @@ def order_activity_sessions(landed: DataFrame) -> DataFrame:
     )
 
 
+def last_order_records(updates: DataFrame) -> DataFrame:
+    """The last change record of every order, kept as streaming state and updated by later ones.
+
+    The latest ``changed_at`` counts, then the larger ``update_id``, whenever a record arrives. There is no
+    watermark, as a change may arrive at any time; the state holds one small row for each order.
+    """
+    version = F.struct("changed_at", "update_id")
+    last = F.max_by(F.struct("update_id", "order_status", "changed_at"), version)
+    return updates.groupBy("order_id").agg(last.alias("last")).select("order_id", "last.*")
+
+
+def stalled_shipments(last_records: DataFrame, days: int = STALLED_AFTER_DAYS) -> DataFrame:
+    """Orders that were shipped and show no further change for over ``days`` days.
+
+    The feed's own clock counts, its latest change. An alert is not stored: it follows from the order's last
+    record, so a newer change withdraws it, however late that arrives.
+    """
+    clock = last_records.agg(F.max("changed_at").alias("clock"))
+    waited = F.unix_micros("clock") - F.unix_micros("changed_at")
+    day = 86_400_000_000
+    return (
+        last_records.where("order_status = 'shipped'")
+        .crossJoin(F.broadcast(clock))
+        .where(waited > days * day)
+        .select(
+            "order_id",
+            "update_id",
+            F.col("changed_at").alias("shipped_at"),
+            F.floor(waited / day).cast("int").alias("days_waiting"),
+        )
+    )
+
+
 def write_snapshots(result: DataFrame, sink: KeyedSnapshotSink, checkpoint: str, until_done: bool = True):
     writer = result.writeStream.outputMode("update").foreachBatch(sink.write_batch)
     return _run(writer, checkpoint, until_done)

@@ -72,3 +72,12 @@ def stream_order_activity_sessions_job(spark: SparkSession, root: str) -> DataFr
     updates = feed.read_updates_stream(spark, updates_glob(root))
     feed.land_distinct_updates(updates, f"{work}/table", f"{work}/checkpoint")
     return feed.order_activity_sessions(read_parquet_or_empty(spark, f"{work}/table", updates.schema))
+
+
+def stream_stalled_shipments_job(spark: SparkSession, root: str) -> DataFrame:
+    tune(spark)
+    work = scratch_path(spark, "stalled-shipments")
+    sink = KeyedSnapshotSink(f"{work}/table", ["order_id"])
+    last = feed.last_order_records(feed.read_updates_stream(spark, updates_glob(root)))
+    feed.write_snapshots(last, sink, f"{work}/checkpoint")
+    return feed.stalled_shipments(sink.read(spark, last.schema))
