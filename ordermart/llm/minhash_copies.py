@@ -7,7 +7,7 @@ band about once in a million pairs.
 Buckets are not searched pair by pair. First every set is compared with the smallest one it meets, then
 with the leaders of its other buckets, each time only across groups that are not yet connected. What
 remains are buckets that still hold several groups; only there are all signatures of different
-groups compared. A pair whose signatures agree well enough is confirmed on its whole sets before it counts.
+groups compared, and sets with alike signatures form small clusters. Every link is confirmed on whole sets.
 """
 
 from __future__ import annotations
@@ -19,36 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm.shingle_join import fingerprints, shingle_sets
+from ordermart.llm.shingle_join import fingerprints, shingle_sets, verified_links
+from ordermart.llm.signatures import FUNCTIONS, SLACK, alike_clusters, set_signatures, sketch_table, sketches
 from ordermart.llm.words import BASE, scramble, slices
 from ordermart.session import materialize
 from ordermart.sources.raw import source_path
 
-BANDS, ROWS = 43, 6
-# Minima whose last byte is kept to estimate similarity, and how far estimates may fall below the threshold:
-# four times their standard deviation.
-SKETCH, SLACK = 128, 0.14
+# Bands of minima, and minima in each.
+BANDS, ROWS = FUNCTIONS // 6, 6
 # Parts into which the partners of one set are dealt.
-SALTS = 1024
-# Sets of one bucket that a task compares at once.
-BLOCK = 2000
-
-
-def hash_functions() -> tuple[np.ndarray, np.ndarray]:
-    """Factors (odd) and summands of the universal hash functions x -> a x + b modulo 2^64."""
-    values = scramble(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64) * BASE)
-    return values[::2] | np.uint64(1), values[1::2]
-
-
-def signatures(starts: np.ndarray, sets: np.ndarray) -> np.ndarray:
-    """Least value of every set under each hash function, one row per function."""
-    minima = np.empty((BANDS * ROWS, len(starts)), np.uint64)
-    hashed = np.empty_like(sets)
-    for i, (factor, summand) in enumerate(zip(*hash_functions(), strict=True)):
-        np.multiply(sets, factor, out=hashed)
-        hashed += summand
-        minima[i] = np.minimum.reduceat(hashed, starts)
-    return minima
+SALTS = 64
 
 
 def _documents(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -64,13 +44,12 @@ def _documents(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
             sketch: list = [None] * len(size)
             if len(first):
                 keep = used[first]
-                own = np.concatenate([sets[starts[i] : starts[i + 1]] for i in keep])
-                minima = signatures(np.concatenate([[0], np.cumsum(size[keep])[:-1]]), own)
+                minima = set_signatures(starts, sets, keep)
                 keys = np.zeros((BANDS, len(keep)), np.uint64) + np.arange(BANDS, dtype=np.uint64)[:, None]
                 for row in range(ROWS):
                     keys = scramble(keys * BASE + minima[row::ROWS])
-                for i, key, low in zip(keep, keys.T.view(np.int64), minima[:SKETCH].T.astype(np.uint8), strict=True):
-                    bands[i], sketch[i] = key, low.tobytes()
+                for i, key, low in zip(keep, keys.T.view(np.int64), sketches(minima), strict=True):
+                    bands[i], sketch[i] = key, low
             all_names = np.zeros(len(size), np.uint64)
             all_names[used] = names
             yield pa.record_batch(
@@ -116,38 +95,11 @@ def star_components(edges: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- pairs
 
 
-def _alike(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+def _alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs whose sketches agree in enough places."""
     for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, SKETCH) for c in ("left", "right"))
-        yield batch.select(["a", "b"]).filter(pa.array((a == b).sum(axis=1) >= least))
-
-
-def _across(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Similar sketches of different groups among the sets of one task, which follow each other."""
-
-    def compare(ids, group, side, sketch) -> pa.RecordBatch:
-        group, side, ids = np.array(group), np.array(side), np.array(ids)
-        table = np.frombuffer(b"".join(sketch), np.uint8).reshape(-1, SKETCH)
-        pairs = []
-        for i in np.flatnonzero(side == 0):
-            # With one side only, the sets before this one are its partners.
-            others = np.flatnonzero((side == 1) & (group != group[i])) if side.any() else np.flatnonzero(group[:i] != group[i])
-            near = others[(table[others] == table[i]).sum(axis=1) >= least]
-            pairs.append(np.stack([np.full(len(near), ids[i]), ids[near]]))
-        a, b = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
-        return pa.record_batch({"a": pa.array(np.minimum(a, b)), "b": pa.array(np.maximum(a, b))})
-
-    task, rows = None, []
-    for batch in batches:
-        for key, *row in zip(*[batch[c].to_pylist() for c in ("task", "set_id", "group_id", "side", "sketch")], strict=True):
-            if key != task and rows:
-                yield compare(*zip(*rows, strict=True))
-                rows = []
-            task = key
-            rows.append(row)
-    if rows:
-        yield compare(*zip(*rows, strict=True))
+        agree = (sketch_table(batch["left"]) == sketch_table(batch["right"])).mean(axis=1)
+        yield batch.select(["a", "b"]).filter(pa.array(agree >= percent / 100 - SLACK))
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -201,15 +153,14 @@ def minhash_groups(documents: DataFrame, width: int = 2, percent: int = 80) -> D
     met = keys.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last")).where("a < last").drop("last")
     buckets = materialize(keys.join(met, "key").distinct())
     sets = buckets.select("set_id").distinct()
-    sketches = materialize(signed.groupBy("set_id").agg(F.first("sketch").alias("sketch")).join(sets, "set_id", "left_semi"))
+    sketched = materialize(signed.groupBy("set_id").agg(F.first("sketch").alias("sketch")).join(sets, "set_id", "left_semi"))
     # One text for every set that meets another.
     chosen = table.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
     shared = materialize(_set_texts(texts, chosen.join(sets, "set_id", "left_semi"), width))
-    least = int(SKETCH * (percent / 100 - SLACK))
 
     def similar(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(sketches.toDF("a", "left"), "a").join(sketches.toDF("b", "right"), "b")
-        return both.select("a", "b", "left", "right").mapInArrow(lambda b: _alike(b, least), "a long, b long")
+        both = pairs.join(sketched.toDF("a", "left"), "a").join(sketched.toDF("b", "right"), "b")
+        return both.select("a", "b", "left", "right").mapInArrow(lambda b: _alike(b, percent), "a long, b long")
 
     # Every set with the smallest it meets, then with its other leaders outside its group.
     leaders = buckets.where("set_id != a").select("a", F.col("set_id").alias("b"))
@@ -218,8 +169,9 @@ def minhash_groups(documents: DataFrame, width: int = 2, percent: int = 80) -> D
     groups = star_components(links)
     links = links.unionByName(materialize(confirmed_links(similar(_apart(leaders.distinct(), groups)), shared, width, percent)))
     groups = star_components(links)
-    rest = _unresolved(buckets, groups, sketches).mapInArrow(lambda b: _across(b, least), "a long, b long")
-    links = links.unionByName(materialize(confirmed_links(rest.distinct(), shared, width, percent)))
+    rest = alike_clusters(materialize(_grouped(buckets, groups)), sketched, percent)
+    compared = verified_links(texts, table, rest, width, percent)
+    links = links.unionByName(compared.select(F.col("set_id").alias("a"), F.col("linked").alias("b")))
     groups = star_components(links).toDF("set_id", "group_id")
 
     ids = table.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
@@ -260,26 +212,10 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.where(F.coalesce("_left", "a") != F.coalesce("_right", "b")).select("a", "b")
 
 
-def _unresolved(buckets: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Sets of buckets with several groups, dealt into tasks of two blocks that meet each other once."""
-    member = buckets.select("key", "set_id").join(groups.toDF("set_id", "group_id"), "set_id", "left")
-    member = materialize(member.withColumn("group_id", F.coalesce("group_id", "set_id")))
-    several = (
-        member.groupBy("key")
-        .agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"), F.count("*").alias("size"))
-        .where("low < high")
-        .select("key", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
-    )
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    dealt = member.join(several, "key").withColumn("block", block)
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        F.struct("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).alias("pair"),
-        (F.col("block") > F.col("other")).cast("int").alias("side"),
-        "set_id",
-        "group_id",
-    )
-    named = dealt.join(sketches, "set_id").withColumn("task", F.concat_ws(":", "pair.key", "pair.low", "pair.high"))
-    return named.drop("pair").repartition("task").sortWithinPartitions("task")
+def _grouped(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The sets of every bucket with the group that they are in so far."""
+    joined = buckets.select("key", "set_id").join(groups.toDF("set_id", "group_id"), "set_id", "left")
+    return joined.withColumn("group_id", F.coalesce("group_id", "set_id"))
 
 
 def minhash_groups_job(spark: SparkSession, sf_dir: str) -> DataFrame:

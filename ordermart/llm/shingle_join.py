@@ -7,8 +7,9 @@ order of the shingles, and documents with the same prefix and a matching size
 meet in one group. A prefix of several shingles is shared by real near copies
 only, so common passages do not build large groups.
 
-Groups are chained into clusters, and only members of one cluster are compared
-exactly. Large clusters are split into blocks, and every pair of blocks is a
+Groups are chained into clusters. At lower thresholds, texts of one template chain up too; there, short
+sketches of the sets are compared first and split a cluster into those that may be similar. Only members
+of one cluster are compared exactly. Large clusters are split into blocks, and every pair of blocks is a
 task of its own. Identical sets count once throughout.
 """
 
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.llm.signatures import alike_clusters, set_signatures, sketches
 from ordermart.llm.words import BASE, hash_words, scramble, slices, split_words, window_hashes
 from ordermart.operators.graph import connected_components
 from ordermart.session import materialize
@@ -153,6 +155,18 @@ def _documents(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
             )
 
 
+def _sketched(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """A sketch of each distinct set of a slice."""
+    for batch in batches:
+        for part in slices(batch):
+            starts, sets = shingle_sets(part["text"], width)
+            used = np.flatnonzero(np.diff(starts))
+            if len(used):
+                prints, first = np.unique(fingerprints(starts[:-1][used], sets), return_index=True)
+                found = sketches(set_signatures(starts, sets, used[first]))
+                yield pa.record_batch({"set_id": pa.array(prints.view(np.int64)), "sketch": pa.array(found, pa.binary())})
+
+
 def _keys(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
@@ -273,7 +287,8 @@ def near_duplicate_groups(documents: DataFrame, width: int = 3, percent: int = 9
     ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` that links
     reach) and ``n_links`` (other distinct shingle sets linked directly). Null, empty
     and blank texts have no shingles and no links; rows with a repeated ``doc_id``
-    stay rows of their own, and rows without ``doc_id`` get the group's smallest id.
+    stay rows of their own, and rows without ``doc_id`` get the group's smallest id. Below 90 %, a link is missed
+    less than once in a million.
     Only ``doc_id`` and ``text`` are read, so further columns of any name do no harm.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
@@ -294,7 +309,11 @@ def near_duplicate_groups(documents: DataFrame, width: int = 3, percent: int = 9
     )
     meeting = keys.join(shared, "key").select(F.col("lead").alias("order_id"), F.col("set_id").alias("node"))
     clusters = connected_components(meeting.distinct())
-    verified = _verified_links(texts, table, clusters, width, percent)
+    if percent < STORED_PERCENT:
+        sketched = texts.select("text").mapInArrow(lambda b: _sketched(b, width), "set_id long, sketch binary")
+        met = clusters.select(F.col("label").alias("key"), F.col("node").alias("set_id"), F.col("node").alias("group_id"))
+        clusters = alike_clusters(met, sketched.join(met.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), percent)
+    verified = verified_links(texts, table, clusters, width, percent)
     linked = verified.where("linked != set_id").select(
         F.col("linked").alias("order_id"), F.explode(F.array("linked", "set_id")).alias("node")
     )
@@ -316,7 +335,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 3, percent: int = 9
     )
 
 
-def _verified_links(
+def verified_links(
     texts: DataFrame, table: DataFrame, clusters: DataFrame, width: int, percent: int
 ) -> DataFrame:
     """Exact comparison inside clusters: one row per set and task with its links."""
