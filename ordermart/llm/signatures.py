@@ -122,7 +122,8 @@ def alike_clusters(members: DataFrame, sketched: DataFrame, percent: int) -> Dat
         "set_id",
         "group_id",
     )
-    rows = dealt.join(sketched, "set_id").repartition("task").sortWithinPartitions("task")
+    # In order of their ids, so that a cluster goes by the same set wherever it is found.
+    rows = dealt.join(sketched, "set_id").repartition("task").sortWithinPartitions("task", "set_id")
     linked = materialize(rows.mapInArrow(lambda b: _clusters(b, percent), "set_id long, linked long").distinct())
     return connected_components(
         linked.select(F.xxhash64("set_id", "linked").alias("order_id"), F.explode(F.array("set_id", "linked")).alias("node"))
