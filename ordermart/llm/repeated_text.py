@@ -20,7 +20,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.words import hash_words, owners, scramble, slices, split_words, window_hashes
@@ -86,37 +86,43 @@ def _anchors(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
                 {
                     "half": pa.array(windows.halves[at].view(np.int64)),
                     "doc_id": part["doc_id"].take(pa.array(text)),
-                    "at": pa.array((at - windows.starts[text]).astype(np.int32)),
+                    "at": pa.array((at - windows.starts[text] + part["begin"].to_numpy()[text]).astype(np.int32)),
                 }
             )
 
 
-def _listed(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Row and value of every entry of a list column; null lists are empty."""
-    size = np.diff(column.offsets.to_numpy())
-    return np.repeat(np.arange(len(column)), size), column.flatten().to_numpy()
+def _listed(part: pa.RecordBatch, column: str, windows: Windows) -> np.ndarray:
+    """Places in the slice that a list column names; null lists are empty.
+
+    The lists count over all texts of a ``doc_id``, so those of its other texts are left out.
+    """
+    lists = part[column]
+    size = np.diff(lists.offsets.to_numpy())
+    row = np.repeat(np.arange(len(lists)), size)
+    place = lists.flatten().to_numpy() - part["begin"].to_numpy()[row]
+    own = (place >= 0) & (place < windows.count[row])
+    return (windows.starts[row] + place)[own]
 
 
 def _candidates(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             windows = Windows(part["text"], width)
-            repeated = _repeated(windows, part["single"])
+            repeated = _repeated(windows, part)
             text, at = windows.text[repeated], windows.at[repeated]
             yield pa.record_batch(
                 {
                     "half": pa.array(windows.chosen[repeated].view(np.int64)),
                     "full": pa.array(windows.full[repeated].view(np.int64)),
                     "doc_id": part["doc_id"].take(pa.array(text)),
-                    "at": pa.array((at - windows.starts[text]).astype(np.int32)),
+                    "at": pa.array((at - windows.starts[text] + part["begin"].to_numpy()[text]).astype(np.int32)),
                 }
             )
 
 
-def _repeated(windows: Windows, single: pa.Array) -> np.ndarray:
+def _repeated(windows: Windows, part: pa.RecordBatch) -> np.ndarray:
     """Indices of full windows whose half window occurs more than once in the corpus."""
-    row, place = _listed(single)
-    once = np.sort(windows.halves[windows.starts[row] + place])
+    once = np.sort(windows.halves[_listed(part, "single", windows)])
     if not len(once):
         return np.arange(len(windows.at))
     found = np.minimum(np.searchsorted(once, windows.chosen), len(once) - 1)
@@ -128,9 +134,8 @@ def _kept(batches: Iterator[pa.RecordBatch], width: int, with_text: bool) -> Ite
         for part in slices(batch):
             windows = Windows(part["text"], width)
             repeated = np.zeros(len(windows.halves) + width + 1, np.int64)
-            repeated[windows.at[_repeated(windows, part["single"])]] = 1
-            row, place = _listed(part["first"])
-            repeated[windows.starts[row] + place] = 0
+            repeated[windows.at[_repeated(windows, part)]] = 1
+            repeated[_listed(part, "first", windows)] = 0
             begin = np.flatnonzero(repeated)
             change = np.zeros(windows.starts[-1] + 1, np.int64)
             np.add.at(change, begin, 1)
@@ -159,6 +164,21 @@ def _mapper(function: Callable, *args) -> Callable:
     return lambda batches: function(batches, *args)
 
 
+def _with_begin(texts: DataFrame) -> DataFrame:
+    """Add where each text begins if those of one ``doc_id`` stand one after another; 0 for single ones."""
+    versions = texts.where("doc_id is not null").select(
+        "doc_id", F.xxhash64("text").alias("version"), F.coalesce(F.length("text") + 1, F.lit(1)).alias("size")
+    )
+    several = versions.groupBy("doc_id").agg(F.min("version").alias("least"), F.max("version").alias("most"))
+    several = materialize(several.where("least < most").select("doc_id"))
+    if several.isEmpty():
+        return texts.withColumn("begin", F.lit(0))
+    before = Window.partitionBy("doc_id").orderBy("version").rowsBetween(Window.unboundedPreceding, -1)
+    begins = versions.join(several, "doc_id").distinct().withColumn("begin", F.sum("size").over(before).cast("int"))
+    named = texts.withColumn("version", F.xxhash64("text")).join(begins.drop("size"), ["doc_id", "version"], "left")
+    return named.select("doc_id", "text", F.coalesce("begin", F.lit(0)).alias("begin"))
+
+
 def remove_repeated_passages(
     documents: DataFrame, width: int = 20, with_text: bool = True
 ) -> DataFrame:
@@ -168,11 +188,11 @@ def remove_repeated_passages(
     one. Windows are judged on the input, not on what is left of it. Returns
     ``doc_id``, ``n_words``, ``n_removed`` and the kept words joined by one space as
     ``text``, or only their digest ``kept_sha256`` without ``with_text``. Null, empty
-    and short texts lose nothing. Rows with the same ``doc_id`` do not count as
-    earlier than each other at the same position, and rows without ``doc_id`` keep
-    all their words but still count as the first place of theirs.
+    and short texts lose nothing. Different texts with the same ``doc_id`` count as one after another, in
+    the order of a hash, and may have two billion characters in all; equal ones do not count as earlier than
+    each other. Rows without ``doc_id`` keep all their words but still count as the first place of theirs.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = _with_begin(documents.select(F.col("doc_id").cast("long"), "text"))
     single = materialize(
         texts.mapInArrow(_mapper(_anchors, width), "half long, doc_id long, at int")
         .groupBy("half")

@@ -88,6 +88,16 @@ def test_removed_words_equal_a_scan_of_all_windows(documents, corpus, width):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in found} == expected
 
 
+def test_different_texts_of_one_id_are_told_apart(spark):
+    shared, own = prose(1, 60), prose(2, 30)
+    rows = [(1, f"{own} {shared}"), (1, prose(3, 25)), (1, "short"), (1, None), (2, f"{prose(4, 90)} {shared}"), (3, own)]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, len(r.text.split())) for r in found) == [(1, 0), (1, 1), (1, 25), (1, 90), (2, 90), (3, 0)]
+    # The same passage in two texts of one id is removed from one of them.
+    twice = spark.createDataFrame([(1, f"{shared} a"), (1, f"b {shared}")], "doc_id long, text string")
+    assert sorted(len(r.text.split()) for r in remove_repeated_passages(twice).collect()) == [1, 61]
+
+
 def test_kept_text_is_returned(documents):
     rows = remove_repeated_passages(documents.where("doc_id in (40, 41, 50, 54)")).collect()
     assert {r.doc_id: len(r.text.split()) for r in rows} == {40: 200, 41: 0, 50: 0, 54: 2}
