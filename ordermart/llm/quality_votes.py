@@ -1,10 +1,14 @@
 """Quality filtering by rules that vote, weighed by how far they can be trusted.
 
-Each rule looks at one property of a text and votes good, poor or not at all. No rule
-decides alone, as an all-must-pass filter would have it. Expectation-maximisation
-estimates, without any labels, how often each rule is right about good and about poor
-documents; from these rates every document gets its probability of being good. A rule
-that does not vote changes nothing.
+Each rule looks at one property of a text and votes good, poor or not at all.
+Expectation-maximisation estimates, without any labels, how often each rule is right
+about good and about poor documents; from these rates every document gets its
+probability of being good. A rule that does not vote changes nothing.
+
+No rule decides alone, as an all-must-pass filter would have it: each kind of damage
+(symbols, shouting, repetition) is looked at in several ways, and no rule is trusted
+beyond a limit. One vote against a text is outweighed by the others for it, while real
+damage is seen by more than one rule.
 
 The estimation only needs the number of documents with each combination of votes.
 There are at most 3 to the number of rules of those, so its rounds cost the same
@@ -27,15 +31,18 @@ WINDOW = 3  # words of a passage that counts as repeated
 RULES = {
     "word_length": ("word_chars / n_words", (2.5, 3.0, 12.0, 20.0)),
     "symbols": ("n_symbols / n_words", (-1.0, 0.0, 0.02, 0.2)),
-    "capitals": ("n_capitals / word_chars", (-1.0, 0.0, 0.15, 0.5)),
+    "symbol_runs": ("n_symbol_runs / n_words", (-1.0, 0.0, 0.02, 0.15)),
+    "letters": ("n_letters / word_chars", (0.9, 0.93, 1.0, 1.0)),
+    "capitals": ("n_capitals / word_chars", (-1.0, 0.0, 0.15, 0.4)),
+    "small_letters": ("n_small / word_chars", (0.5, 0.7, 1.0, 1.0)),
+    "exclamations": ("n_exclamations / n_words", (-1.0, 0.0, 0.1, 0.4)),
     "repeated_words": ("n_repeat_words / n_words", (-1.0, 0.0, 0.15, 0.4)),
+    "doubled_words": ("n_doubled_words / n_words", (-1.0, 0.0, 0.05, 0.2)),
     "repeated_lines": ("n_dup_lines / n_lines", (-1.0, 0.0, 0.2, 0.5)),
-    "exclamations": ("n_exclamations / n_words", (-1.0, 0.0, 0.1, 0.5)),
 }
 VOTES = (-1, 1)
-# Bounds are set so wide that a rule votes against at most this share of good documents. Without
-# this limit, poor texts that break a single rule would pass for good ones that the rule misjudges.
-FALSE_ALARMS = 0.001
+# No vote is taken to be rarer than this among documents of either kind, so none settles the matter.
+DOUBT = 0.02
 
 
 def matches(text: Column, characters: str) -> Column:
@@ -75,6 +82,12 @@ def repeated_words(words: Column) -> Column:
     return F.when(count > WINDOW, bound(F.slice(windows, 1, count - (WINDOW - 1)), repeats)).otherwise(0)
 
 
+def doubled_words(words: Column) -> Column:
+    """Words that equal the word before them."""
+    same = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: a == b)
+    return F.size(F.filter(same, lambda s: s))
+
+
 def text_measures(documents: DataFrame) -> DataFrame:
     """``doc_id`` and the counts that the rules look at, for each document."""
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -85,6 +98,7 @@ def text_measures(documents: DataFrame) -> DataFrame:
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             repeated_words(words).cast("long").alias("n_repeat_words"),
+            doubled_words(words).cast("long").alias("n_doubled_words"),
         ),
     )
     per_lines = bound(
@@ -99,9 +113,13 @@ def text_measures(documents: DataFrame) -> DataFrame:
         per_words.alias("w"),
         per_lines.alias("l"),
         matches(text, "#*$%&|<>").cast("long").alias("n_symbols"),
-        matches(text, "A-Z").cast("long").alias("n_capitals"),
+        F.regexp_count(text, F.lit("[#*$%&|<>]+")).cast("long").alias("n_symbol_runs"),
+        matches(text, r"\p{L}\p{M}").cast("long").alias("n_letters"),
+        matches(text, r"\p{Lu}").cast("long").alias("n_capitals"),
         matches(text, "!").cast("long").alias("n_exclamations"),
-    ).select("doc_id", "w.*", "l.*", "n_symbols", "n_capitals", "n_exclamations")
+    ).select("*", (F.col("n_letters") - F.col("n_capitals")).alias("n_small")).select(
+        "doc_id", "w.*", "l.*", "n_symbols", "n_symbol_runs", "n_letters", "n_capitals", "n_small", "n_exclamations"
+    )
 
 
 def vote(measure: Column, bounds: tuple[float, float, float, float]) -> Column:
@@ -129,12 +147,12 @@ def log_odds(rates: dict[tuple[str, int], tuple[float, float]], prior: float) ->
 def estimate_rates(votes: DataFrame) -> tuple[dict[tuple[str, int], tuple[float, float]], float]:
     """Expectation-maximisation over the combinations of votes.
 
-    The first guess calls every document poor that has any vote against it. Rates are
-    smoothed by one document, so an empty table gives even odds.
+    The first guess goes by the number of votes against a document: none, one or more.
+    Rates are smoothed by one document, so an empty table gives even odds.
     """
     patterns = materialize(votes.groupBy(*RULES).agg(F.count("*").alias("n")).coalesce(1))
-    against = F.least(*[F.col(rule) for rule in RULES]) < 0
-    good = F.when(against, 0.05).otherwise(0.95)
+    against = F.size(F.filter(F.array(*RULES), lambda v: v < 0))
+    good = F.when(against == 0, 0.95).when(against == 1, 0.5).otherwise(0.05)
     for _ in range(ROUNDS):
         weight = F.col("n") * good
         sums = [F.sum(weight).alias("good"), F.sum("n").alias("all")]
@@ -148,10 +166,8 @@ def estimate_rates(votes: DataFrame) -> tuple[dict[tuple[str, int], tuple[float,
             given = [(row[f"{rule}{v}g"], row[f"{rule}{v}a"] - row[f"{rule}{v}g"]) for v in VOTES]
             voted = [sum(x) + 1 for x in zip(*given, strict=True)]
             for v, counts in zip(VOTES, given, strict=True):
-                rates[rule, v] = tuple((n + 0.5) / all_ for n, all_ in zip(counts, voted, strict=True))
-            alarm = min(rates[rule, -1][0], FALSE_ALARMS)
-            rates[rule, -1] = (alarm, rates[rule, -1][1])
-            rates[rule, 1] = (1 - alarm, rates[rule, 1][1])
+                shares = [(n + 0.5) / all_ for n, all_ in zip(counts, voted, strict=True)]
+                rates[rule, v] = tuple(min(max(share, DOUBT), 1 - DOUBT) for share in shares)
         prior = (row["good"] + 1) / (row["all"] + 2)
         good = 1 / (1 + F.exp(-log_odds(rates, prior)))
     return rates, prior

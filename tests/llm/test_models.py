@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.language_model import fit_spelling, language_model_scores, seat
 from ordermart.llm.quality_neighbours import score_quality
-from ordermart.llm.quality_votes import quality_probability
+from ordermart.llm.quality_votes import RULES, quality_probability
 from tests.llm.conftest import prose
 
 
@@ -96,3 +96,27 @@ def test_votes_count_and_separate(mixed, documents, corpus):
         count = Counter(windows)
         inside = {j for k, x in enumerate(windows) if count[x] > 1 for j in (k, k + 1, k + 2)}
         assert (row.n_words, row.word_chars, row.n_repeat_words) == (len(w), sum(map(len, w)), len(inside))
+
+
+def test_one_vote_against_a_text_is_outweighed(spark, mixed):
+    """Prose with a phone number list, made up for the test, breaks the rule on letters alone."""
+    listed = prose(500, 110).capitalize() + "." + " 5550100 5550101 5550102 5550103 5550104 5550105 5550106 5550107" * 2
+    added = spark.createDataFrame([(1000, listed, 1)], mixed.schema)
+    rated = quality_probability(mixed.union(added)).where("doc_id = 1000").first()
+    against = [rule for rule in RULES if rated[rule] < 0]
+    assert against == ["letters"] and rated.good_probability >= 0.5
+
+
+def test_measures_equal_plain_counts(spark):
+    texts = ["One one TWO  two two!\n#a# ** b\n#a# ** b\n\n\u00c9t\u00e9 12", "", None, "|", "a a a"]
+    found = quality_probability(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    for row in found.collect():
+        text = texts[row.doc_id] or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if line.strip()]
+        assert row.n_symbols == len(re.findall(r"[#*$%&|<>]", text))
+        assert row.n_symbol_runs == len(re.findall(r"[#*$%&|<>]+", text))
+        assert row.n_letters == sum(c.isalpha() for c in text)
+        assert row.n_capitals == sum(c.isupper() for c in text)
+        assert row.n_doubled_words == sum(a == b for a, b in zip(words, words[1:], strict=False))
+        assert row.n_dup_lines == len(lines) - len(set(lines))
