@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm.expressions import bound
-from ordermart.llm.spans import count_kind, find_spans, overlaps, render
+from ordermart.llm.spans import apart_from, count_kind, find_spans, render
 from ordermart.sources.raw import source_path
 
 KINDS = ("assign", "access", "hex", "entropy")
@@ -40,33 +40,41 @@ ALLOWED = (
 
 
 def highest_entropy(string: Column) -> Column:
-    """Largest Shannon entropy, in bits, of any ``WINDOW`` consecutive characters; 0 for shorter strings."""
+    """Largest Shannon entropy, in bits, of any ``WINDOW`` consecutive characters; 0 for shorter strings.
+
+    The string is of ASCII characters. Their counts are carried along as one letter each, ``A``
+    for none, at the place that the character's code names.
+    """
 
     def weight(n: Column) -> Column:
         return F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(0.0)
 
-    def count(char: Column, start: Column, size: Column) -> Column:
-        part = F.substring(string, start, size)
-        return F.length(part) - F.length(F.replace(part, char, F.lit("")))
+    def change(state: Column, char: Column, by: int) -> Column:
+        """Counts and sum after one more or one less of a character."""
+
+        def changed(n: Column) -> Column:
+            counts = F.overlay(state["counts"], F.char(n + by + ord("A")), F.ascii(char), F.lit(1))
+            return F.struct(counts.alias("counts"), (state["sum"] + weight(n + by) - weight(n)).alias("sum"))
+
+        return bound(F.ascii(F.substring(state["counts"], F.ascii(char), F.lit(1))) - ord("A"), changed)
+
+    def slide(chars: Column) -> Column:
+        def step(state: Column, char: Column) -> Column:
+            i = state["i"]
+            left = F.when(i >= WINDOW, change(state["now"], F.get(chars, i - WINDOW), -1)).otherwise(state["now"])
 
-    def step(state: Column, i: Column) -> Column:
-        full = i > WINDOW
-        leaving = count(F.substring(string, i - WINDOW, F.lit(1)), i - WINDOW, F.lit(WINDOW))
-        first = F.greatest(i - WINDOW + 1, F.lit(1))
-        entering = count(F.substring(string, i, F.lit(1)), first, i - first)
-        lost = F.when(full, bound(leaving, lambda n: weight(n) - weight(n - 1))).otherwise(0.0)
-        sum_ = state["sum"] - lost + bound(entering, lambda n: weight(n + 1) - weight(n))
+            def updated(now: Column) -> Column:
+                entropy = F.log2(F.lit(float(WINDOW))) - now["sum"] / WINDOW
+                best = F.when(i >= WINDOW - 1, F.greatest(state["best"], entropy)).otherwise(state["best"])
+                return F.struct((i + 1).alias("i"), now.alias("now"), best.alias("best"))
 
-        def updated(s: Column) -> Column:
-            entropy = F.log2(F.lit(float(WINDOW))) - s / WINDOW
-            best = F.when(i >= WINDOW, F.greatest(state["best"], entropy)).otherwise(state["best"])
-            return F.struct(s.alias("sum"), best.alias("best"))
+            return bound(bound(left, lambda now: change(now, char, 1)), updated)
 
-        return bound(sum_, updated)
+        nothing = F.struct(F.lit("A" * 128).alias("counts"), F.lit(0.0).alias("sum"))
+        zero = F.struct(F.lit(0).alias("i"), nothing.alias("now"), F.lit(0.0).alias("best"))
+        return F.aggregate(chars, zero, step, lambda state: state["best"])
 
-    zero = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
-    places = F.sequence(F.lit(1), F.greatest(F.length(string), F.lit(1)))
-    return F.aggregate(places, zero, step, lambda state: state["best"])
+    return bound(F.split(string, ""), slide)
 
 
 def looks_random(string: Column) -> Column:
@@ -97,7 +105,7 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
         lambda spans: F.struct(
             spans.alias("known"),
             F.filter(
-                find_spans(text, CANDIDATE, 3), lambda s: ~overlaps(s, spans) & looks_random(s["match"])
+                apart_from(find_spans(text, CANDIDATE, 3), spans, 3), lambda s: looks_random(s["match"])
             ).alias("random"),
         ),
     )

@@ -1,7 +1,10 @@
 """Secrets, personal data, URLs, benchmark leaks and piece encoding on rows made up for the tests."""
 
+import math
 import os
+import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +12,8 @@ from pyspark.sql import functions as F
 from ordermart.llm.benchmark_leaks import find_leaks, without_leaks
 from ordermart.llm.personal_data import KINDS, find_personal_data, redact
 from ordermart.llm.piece_encoding import decode, encode, public_model
-from ordermart.llm.secret_scan import scan_secrets
-from ordermart.llm.spans import render
+from ordermart.llm.secret_scan import highest_entropy, scan_secrets
+from ordermart.llm.spans import SPAN, apart_from, render
 from ordermart.llm.url_templates import filter_urls
 from tests.llm.conftest import prose
 
@@ -43,6 +46,10 @@ PERSONAL = [
     ("1.2.3.4.5.6.7.8 256.1.1.1 0255.1.1.1", "ip:0:7,ip:8:15,ip:26:36"),
     ("é 4111 1111-1111 1111, 4111111111111112", "card:2:21"),
     ("+1 (234) 555-0100 and +12 34", "phone:0:17"),
+    ("please call my phone 555-010-1234 today", "other:21:33"),
+    ("Write to x at y dot com. Thanks", "other:9:23"),
+    ("replace part 555-010-1234 at noon. Then call", ""),
+    ("my cell 555 010 9999, a@b.cd, then 01.02.2020 11", "other:8:20,email:22:28"),
     ("9" * 3000 + " 1" * 3000, ""),
     ("a" * 50_000, ""),
     (None, ""),
@@ -57,8 +64,37 @@ def test_personal_data(spark):
     assert sorted((r.doc_id, r.spans) for r in found.collect()) == sorted(
         (i, s) for i, (_, s) in enumerate(PERSONAL) for _ in range(2)
     )
-    clean = {r.doc_id: r.text for r in redact(table.where("doc_id in (2, 3, 6)")).collect()}
-    assert clean == {2: "é [CARD], 4111111111111112", 3: "[PHONE] and +12 34", 6: None}
+    odd = table.where("doc_id in (2, 3, 5) or text is null").withColumns({"spans": F.lit(1), "text_id": F.lit(2)})
+    clean = redact(odd)
+    assert clean.columns == odd.columns
+    assert {r.doc_id: r.text for r in clean.collect()} == {
+        2: "é [CARD], 4111111111111112",
+        3: "[PHONE] and +12 34",
+        5: "Write to [PERSONAL]. Thanks",
+        len(PERSONAL) - 2: None,
+    }
+
+
+def test_spans_apart_equal_all_comparisons(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(200):
+        spans = [(a, rng.choice([0, 1, 3]), a + rng.randint(1, 9)) for a in rng.sample(range(60), rng.randint(0, 9))]
+        rows.append((i, [(*s, "", "") for s in spans if s[1] < 3], [(*s, "", "") for s in spans if s[1] == 3]))
+    table = spark.createDataFrame(rows, f"id int, known array<{SPAN}>, spans array<{SPAN}>")
+    for row in table.select("*", apart_from(F.col("spans"), F.col("known"), 3).alias("free")).collect():
+        free = [s for s in row.spans if not any(k.start < s.end and s.start < k.end for k in row.known)]
+        assert sorted(row.free) == sorted(free)
+
+
+def test_entropy_equals_counting_each_window(spark):
+    rng = random.Random(6)
+    strings = ["".join(rng.choices("abcXYZ0189+/_=-", k=rng.randint(1, 70))) for _ in range(100)]
+    found = spark.createDataFrame([(s,) for s in strings], "s string").select("s", highest_entropy(F.col("s")).alias("bits"))
+    for row in found.collect():
+        windows = [Counter(row.s[k : k + 20]).values() for k in range(len(row.s) - 19)]
+        bits = [-sum(n / 20 * math.log2(n / 20) for n in counts) for counts in windows]
+        assert row.bits == pytest.approx(max(bits, default=0))
 
 
 def test_urls_follow_the_longest_rule_else_their_template(spark):
