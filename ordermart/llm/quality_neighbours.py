@@ -29,6 +29,7 @@ from ordermart.sources.raw import source_path
 REFERENCES = 4000
 DIMENSIONS = 32
 NEIGHBOURS = 8
+TIE = 1e-6  # similarities closer than this are equal
 SHARPNESS = 16  # votes count by similarity to this power
 KINDS = 32
 TERMS = KINDS**2 + 1  # pairs of kinds, and words that repeat the word before them
@@ -80,10 +81,12 @@ class Neighbours:
             return np.full(len(terms), prior)
         similarity = unit(terms @ self.projection) @ self.vectors.T
         k = min(NEIGHBOURS, len(self.labels))
-        near = np.argpartition(-similarity, k - 1, axis=1)[:, :k]
-        weight = np.maximum(np.take_along_axis(similarity, near, 1), 0) ** SHARPNESS
-        total = weight.sum(1)
-        vote = (weight * self.labels[near]).sum(1) / np.maximum(total, 1e-12)
+        # References as near as the last neighbour vote too, so the order of rows does not matter.
+        last = -np.partition(-similarity, k - 1, axis=1)[:, k - 1]
+        row, near = np.nonzero(similarity >= last[:, None] - TIE)
+        weight = np.maximum(similarity[row, near], 0).astype(float) ** SHARPNESS
+        total = np.bincount(row, weight, len(terms))
+        vote = np.bincount(row, weight * self.labels[near], len(terms)) / np.maximum(total, 1e-12)
         return np.clip(np.where(total > 1e-12, vote, prior), 0, 1)
 
 
@@ -114,6 +117,7 @@ def fit_neighbours(documents: DataFrame, labels: DataFrame) -> Neighbours:
     )
     texts = documents.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")
     rows = texts.select("text", "quality").mapInArrow(_terms, "quality double, terms binary").toPandas()
+    rows = rows.sort_values(["terms", "quality"])
     if rows.empty:
         return Neighbours(np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0))
     terms = np.frombuffer(b"".join(rows["terms"]), np.float32).reshape(len(rows), -1)
@@ -128,7 +132,7 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1) of those documents to learn from; rows
     with a null are passed over. Null, empty and one-letter texts get the share of good
     labels, and so does every text if no label is usable at all (then 0.5). An earlier
-    ``quality_score`` column is replaced. All other columns are kept as they are.
+    ``quality_score`` column is replaced. Equally near references all vote. All other columns are kept as they are.
     """
     model = fit_neighbours(documents, labels)
     columns = [c for c in documents.columns if c != "quality_score"]

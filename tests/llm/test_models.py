@@ -86,6 +86,14 @@ def test_neighbours_on_odd_rows(documents, mixed):
     assert {r.quality_score for r in score_quality(documents, nothing).collect()} == {0.5}
 
 
+def test_equal_texts_with_mixed_labels_score_the_same_in_any_order(spark):
+    rows = [(i, prose(1, 60) if i < 40 else prose(i, 60), int(i % 4 > 0)) for i in range(60)]
+    for parts in (1, 7):
+        table = spark.createDataFrame(rows[::-1] if parts > 1 else rows, "doc_id long, text string, quality int")
+        scored = score_quality(table.repartition(parts).drop("quality"), table).where("doc_id < 40")
+        assert {round(r.quality_score, 5) for r in scored.collect()} == {0.75}
+
+
 def test_votes_count_and_separate(mixed, documents, corpus):
     rated = quality_probability(mixed).join(mixed.select("doc_id", "quality"), "doc_id").toPandas()
     clear = rated[rated["n_repeat_words"] * 2 <= rated["n_words"]]

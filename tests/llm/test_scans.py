@@ -138,6 +138,29 @@ def test_leaks_are_found_with_other_numbers_too(spark):
     assert {r.doc_id for r in without_leaks(docs, items).collect()} == {0, 3, 4, 5, None}
 
 
+def test_leaks_of_short_items_and_with_names_at_sentence_starts(spark):
+    """Made-up questions: one about people, one of four words, one sum and one word."""
+    people = "Alice has 12 apples. Alice gives 5 apples to Bob. How many apples does Alice have now?"
+    items = [(1, people), (2, "Name the largest planet"), (3, "345 + 212 = 557"), (4, "Yes")]
+    renamed = people.replace("Alice", "Maria").replace("Bob", "Tom").replace("12", "30")
+    mixed = people.replace("Alice gives", "Tom gives").replace("Alice have", "Eve have")
+    texts = {
+        10: f"{prose(1, 40)}. {renamed} {prose(2, 40)}",
+        11: f"{prose(3, 40)} name the largest planet, {prose(4, 40)}",
+        12: "so 345 + 212 = 557 holds",
+        13: "but 346 + 212 = 558 too. Yes",
+        14: "name the second largest planet",
+        15: f"{prose(5, 9)}. {people}",
+        16: mixed,
+    }
+    found = find_leaks(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id long, text string"),
+    )
+    pairs = {(r.doc_id, r.item_id): r.replaced for r in found.collect()}
+    assert pairs == {(10, 1): True, (11, 2): False, (12, 3): False, (15, 1): False}
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no public tokenizers")
 def test_pieces_equal_the_public_library_and_decode_exactly(documents, corpus):
     import sentencepiece
