@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.parsing import parse_timestamp
+from ordermart.operators.changes import newest_changes
 from ordermart.sources.raw import ORDER_COLUMNS, UPDATE_SCHEMA
-from ordermart.streaming.sinks import BucketedUpsertTable, KeyedSnapshotSink
+from ordermart.sources.tables import Layer
+from ordermart.streaming.sinks import KeyedSnapshotSink
 
 # Records may arrive up to this long after the newest change time seen so far.
 # A watermark drops what equals it, hence the extra minute.
@@ -22,6 +24,9 @@ SESSION_GAP_SECONDS = 3 * 24 * 3600
 LATE_ARRIVAL_MICROS = 3_600_000_000
 STALLED_AFTER_DAYS = 14
 MERGED_COLUMNS = (*ORDER_COLUMNS, "last_update_id")
+# The version of the change that a stored order comes from; NULL before its first change.
+VERSION = {"last_changed_at": "timestamp", "last_update_id": "bigint"}
+NEWER = " >= ".join(f"struct({', '.join(f'{side}.{v}' for v in VERSION)})" for side in ("source", "target"))
 
 
 def read_updates_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -58,24 +63,36 @@ def land_distinct_updates(updates: DataFrame, table_path: str, checkpoint: str,
 # ---------------------------------------------------------------- upsert
 
 
-def orders_table(path: str, buckets: int = 64) -> BucketedUpsertTable:
-    return BucketedUpsertTable(path, key="order_id", columns=ORDER_COLUMNS, buckets=buckets)
+def create_orders_table(orders: DataFrame, layer: Layer, name: str = "orders") -> None:
+    """Store ``orders`` as the table that changes are applied to, unless it exists already."""
+    if not layer.exists(orders.sparkSession, name):
+        unchanged = [F.lit(None).cast(kind).alias(column) for column, kind in VERSION.items()]
+        layer.replace(orders.select(*ORDER_COLUMNS, *unchanged), name)
 
 
 def upsert_orders_stream(
-    updates: DataFrame, table: BucketedUpsertTable, checkpoint: str, until_done: bool = True
+    updates: DataFrame, layer: Layer, checkpoint: str, name: str = "orders", until_done: bool = True
 ):
-    """Upsert every micro-batch of changes into the orders table; newer changes win."""
+    """Merge every micro-batch of changes into the orders table; newer changes win.
+
+    A stored row keeps the version of the change it came from, so a batch that runs again after a
+    restart, a replay or an older change that arrives late alters nothing.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.dropDuplicates(["update_id"]))
+        changes = batch.select(
+            *ORDER_COLUMNS, F.col("changed_at").alias("last_changed_at"), F.col("update_id").alias("last_update_id")
+        )
+        newest = newest_changes(changes, "order_id", list(VERSION)).select("_new.*")
+        layer.merge(newest, name, ["order_id"], NEWER)
 
-    writer = updates.writeStream.foreachBatch(apply)
-    return _run(writer, checkpoint, until_done)
+    return _run(updates.writeStream.foreachBatch(apply), checkpoint, until_done)
 
 
-def read_merged_orders(spark: SparkSession, table: BucketedUpsertTable) -> DataFrame:
-    return table.read(spark).withColumnRenamed("update_id", "last_update_id").select(*MERGED_COLUMNS)
+def read_merged_orders(spark: SparkSession, layer: Layer, name: str = "orders") -> DataFrame:
+    # The stream writes in a session of its own, so this one may remember older files.
+    spark.catalog.refreshTable(layer.table_name(name))
+    return layer.read(spark, name).select(*MERGED_COLUMNS)
 
 
 # ---------------------------------------------------------------- monitors

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.session import scratch_path, tune
+from ordermart.session import run_tag, scratch_path, tune
 from ordermart.sources.raw import Sources
+from ordermart.sources.tables import Layer
 from ordermart.streaming import feed
 from ordermart.streaming.sinks import KeyedSnapshotSink, read_parquet_or_empty
 
@@ -25,10 +26,10 @@ def updates_glob(root: str) -> str:
 def orders_upsert_stream_job(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(tune(spark), root)
     work = scratch_path(spark, "orders-upsert-stream")
-    table = feed.orders_table(f"{work}/orders")
-    table.initialize(src.shop_orders)
-    feed.upsert_orders_stream(feed.read_updates_stream(spark, updates_glob(root)), table, f"{work}/checkpoint")
-    return feed.read_merged_orders(spark, table)
+    layer = Layer(f"orders_stream_{run_tag()}", location=f"{work}/tables")
+    feed.create_orders_table(src.shop_orders, layer)
+    feed.upsert_orders_stream(feed.read_updates_stream(spark, updates_glob(root)), layer, f"{work}/checkpoint")
+    return feed.read_merged_orders(spark, layer)
 
 
 def stream_dedup_order_updates_job(spark: SparkSession, root: str) -> DataFrame:

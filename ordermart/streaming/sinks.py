@@ -4,12 +4,6 @@
 Each micro-batch is written to its own ``batch_id=<n>`` folder; a batch that is
 run again after a restart overwrites its own folder, so nothing is applied
 twice. Readers take, for every key, the rows of the newest batch that wrote it.
-
-``BucketedUpsertTable`` holds a keyed table that each micro-batch upserts into.
-Rows live in hash buckets of the key. A batch reads only the buckets it touches and
-writes them merged beside the old ones, as a new version that readers use once a
-commit names it. A stop at any point leaves the old version in use. The merge keeps
-the newest version of each key, so replaying a batch gives the same table.
 """
 
 from __future__ import annotations
@@ -20,12 +14,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# What Spark reports for a missing folder, and for one without data files.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """Rows written under ``path``, or no rows of ``schema`` when nothing was written yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_WRITTEN:
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -39,85 +37,9 @@ class KeyedSnapshotSink:
 
     def read(self, spark: SparkSession, schema) -> DataFrame:
         """Newest rows per key; ``schema`` (the query's output schema) types an empty result."""
-        try:
-            stored = spark.read.parquet(self.path)
-        except AnalysisException:
-            return spark.createDataFrame([], schema)
+        stored = read_parquet_or_empty(spark, self.path, schema)
+        if "batch_id" not in stored.columns:
+            return stored
         newest = F.max("batch_id").over(Window.partitionBy(*self.key))
         latest = stored.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest"))
         return latest.drop("batch_id", "_newest")
-
-
-class BucketedUpsertTable:
-    def __init__(
-        self,
-        path: str,
-        key: str,
-        columns: Sequence[str],
-        version: Sequence[tuple[str, str]] = (("changed_at", "timestamp"), ("update_id", "bigint")),
-        buckets: int = 64,
-    ):
-        self.path = path.rstrip("/")
-        self.key = key
-        self.columns = list(columns)
-        self.version = [name for name, _ in version]
-        self.version_types = dict(version)
-        self.buckets = buckets
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
-
-    def _store(self, rows: DataFrame, version: int) -> None:
-        """Write whole buckets as a new version, then commit it with one small file."""
-        spark, path = rows.sparkSession, f"{self.path}/rows/version={version}"
-        rows.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
-        stored = read_parquet_or_empty(spark, path, f"{self.key} string, bucket int").select("bucket").distinct()
-        commit = stored.withColumn("version", F.lit(version)).coalesce(1)
-        commit.write.mode("append").parquet(f"{self.path}/commits")
-
-    def _versions(self, spark: SparkSession) -> dict[int, int]:
-        """Committed version of every bucket."""
-        commits = read_parquet_or_empty(spark, f"{self.path}/commits", "bucket int, version int")
-        return {r[0]: r[1] for r in commits.groupBy("bucket").agg(F.max("version")).collect()}
-
-    def _read(self, spark: SparkSession, versions: dict[int, int]) -> DataFrame:
-        paths = [f"{self.path}/rows/version={v}/bucket={b}" for b, v in sorted(versions.items())]
-        names = [*self.columns, *self.version, "bucket"]
-        if not paths:
-            types = {**self.version_types, "bucket": "int"}
-            return spark.createDataFrame([], ", ".join(f"{n} {types.get(n, 'string')}" for n in names))
-        return spark.read.option("basePath", f"{self.path}/rows").parquet(*paths).select(*names)
-
-    def initialize(self, rows: DataFrame) -> None:
-        """Write the starting table (rows without a version) if the table does not exist yet."""
-        if self.exists(rows.sparkSession):
-            return
-        start = rows.select(
-            *self.columns,
-            *[F.lit(None).cast(self.version_types[v]).alias(v) for v in self.version],
-        )
-        self._store(start.withColumn("bucket", self._bucket()), 0)
-
-    def exists(self, spark: SparkSession) -> bool:
-        return bool(self._versions(spark))
-
-    def upsert(self, changes: DataFrame) -> None:
-        """Apply ``changes`` (same columns plus version columns): newer versions win."""
-        spark = changes.sparkSession
-        incoming = changes.select(*self.columns, *self.version).withColumn("bucket", self._bucket())
-        # At most ``buckets`` small integers reach the driver.
-        touched = {r[0] for r in incoming.select("bucket").distinct().collect()}
-        if not touched:
-            return
-        versions = self._versions(spark)
-        current = self._read(spark, {b: v for b, v in versions.items() if b in touched})
-        both = current.unionByName(incoming)
-        row = F.struct(*[F.col(c) for c in [*self.columns, *self.version]])
-        order = F.struct(*[F.col(v) for v in self.version])
-        merged = both.groupBy(self.key, "bucket").agg(F.max_by(row, order).alias("_r")).select(
-            *[F.col(f"_r.{c}").alias(c) for c in [*self.columns, *self.version]], "bucket"
-        )
-        self._store(merged, max(versions.values(), default=0) + 1)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, self._versions(spark)).drop("bucket")

@@ -4,13 +4,16 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ordermart.plans.changefeed import merge_order_updates
+from ordermart.session import run_tag
 from ordermart.sources.raw import ORDER_COLUMNS, UPDATE_SCHEMA
-from ordermart.streaming import feed, jobs, sinks
-from ordermart.streaming.sinks import KeyedSnapshotSink
+from ordermart.sources.tables import Layer
+from ordermart.streaming import feed, jobs
+from ordermart.streaming.sinks import KeyedSnapshotSink, read_parquet_or_empty
 
 from .compare import canonical
 
@@ -35,22 +38,27 @@ def _arrived(folder, upto):
     return target
 
 
+def _orders_layer(orders, work):
+    layer = Layer(f"orders_{run_tag()}", location=os.path.join(work, "tables"))
+    feed.create_orders_table(orders, layer)
+    return layer
+
+
 def test_upsert_stream_survives_restart(spark, sf0001):
     orders = spark.read.parquet(os.path.join(sf0001, "shop_orders.parquet"))
     updates, folder = _feed_in_files(spark, sf0001, 4)
     work = tempfile.mkdtemp(prefix="upsert-")
-    table = feed.orders_table(os.path.join(work, "orders"), buckets=4)
-    table.initialize(orders)
+    layer = _orders_layer(orders, work)
     checkpoint = os.path.join(work, "checkpoint")
     first = _arrived(folder, 2)
-    feed.upsert_orders_stream(feed.read_updates_stream(spark, first, 1), table, checkpoint)
+    feed.upsert_orders_stream(feed.read_updates_stream(spark, first, 1), layer, checkpoint)
     # Restart on the same checkpoint after the rest of the feed has arrived.
     for name in sorted(os.listdir(folder))[2:]:
         for f in os.listdir(os.path.join(folder, name)):
             if f.endswith(".parquet"):
                 os.link(os.path.join(folder, name, f), os.path.join(first, f"{name}-{f}"))
-    feed.upsert_orders_stream(feed.read_updates_stream(spark, first, 1), table, checkpoint)
-    got = feed.read_merged_orders(spark, table)
+    feed.upsert_orders_stream(feed.read_updates_stream(spark, first, 1), layer, checkpoint)
+    got = feed.read_merged_orders(spark, layer)
     expected = merge_order_updates(orders, updates)
     assert canonical(got.collect()) == canonical(expected.select(*ORDER_COLUMNS, "last_update_id").collect())
 
@@ -145,28 +153,36 @@ def test_stream_reads_only_the_feed_itself(spark):
     assert jobs.stream_dedup_order_updates_job(spark, folder).count() == 1
 
 
-def test_upsert_stopped_before_its_commit_loses_nothing(spark, sf0001, monkeypatch):
+def test_upsert_stopped_before_its_swap_loses_nothing(spark, sf0001, monkeypatch):
     orders = spark.read.parquet(os.path.join(sf0001, "shop_orders.parquet"))
-    updates = spark.read.parquet(os.path.join(sf0001, "order_updates.parquet"))
-    table = feed.orders_table(os.path.join(tempfile.mkdtemp(prefix="stop-"), "orders"), buckets=4)
-    table.initialize(orders)
+    updates, folder = _feed_in_files(spark, sf0001, 1)
+    work = tempfile.mkdtemp(prefix="stop-")
+    layer, source = _orders_layer(orders, work), _arrived(folder, 1)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    def run():
+        feed.upsert_orders_stream(feed.read_updates_stream(spark, source), layer, os.path.join(work, "checkpoint"))
+
     with monkeypatch.context() as patch:
-        patch.setattr(sinks, "read_parquet_or_empty", _stop_after(sinks.read_parquet_or_empty, "rows/version=1"))
-        with pytest.raises(KeyboardInterrupt):
-            table.upsert(updates)
-    assert table.read(spark).count() == orders.count()
-    table.upsert(updates)
+        patch.setattr(Layer, "_point", stop)
+        with pytest.raises(StreamingQueryException):
+            run()
+    assert feed.read_merged_orders(spark, layer).where("last_update_id is null").count() == orders.count()
+    run()
     expected = merge_order_updates(orders, updates).select(*ORDER_COLUMNS, "last_update_id")
-    assert canonical(feed.read_merged_orders(spark, table).collect()) == canonical(expected.collect())
-
+    assert canonical(feed.read_merged_orders(spark, layer).collect()) == canonical(expected.collect())
 
-def _stop_after(read, written):
-    def stopping(spark, path, schema):
-        if written in path:
-            raise KeyboardInterrupt
-        return read(spark, path, schema)
 
-    return stopping
+def test_only_missing_files_count_as_nothing_written(spark):
+    folder = tempfile.mkdtemp(prefix="sink-")
+    assert read_parquet_or_empty(spark, os.path.join(folder, "none"), "a int").count() == 0
+    assert read_parquet_or_empty(spark, folder, "a int").count() == 0
+    spark.range(1).write.parquet(os.path.join(folder, "k=1"))
+    spark.range(1).write.parquet(os.path.join(folder, "other", "k=2"))
+    with pytest.raises(Exception, match="CONFLICTING"):
+        read_parquet_or_empty(spark, folder, "a int").count()
 
 
 def test_empty_feed_gives_empty_typed_results(spark):
