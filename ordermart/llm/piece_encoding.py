@@ -17,6 +17,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ SPACE = "▁"  # stands for a space inside pieces
 WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 NONE = np.iinfo(np.int32).max
 FILTER_BITS = 22
+LONG_WORD = 200  # characters
 
 
 @dataclass
@@ -82,6 +84,8 @@ def load_pieces(model_file: str) -> Pieces:
         elif model.is_control(i):
             names[i] = b""
     ranked = sorted((i for i in plain if len(text[i]) > 1), key=lambda i: (-model.get_score(i), i))
+    if across := [text[i] for i in ranked if not WORD.fullmatch(text[i])]:
+        raise ValueError(f"pieces of {model_file} span several words, such as {across[0]!r}")
     single = {text[i]: i for i in plain if len(text[i]) == 1}
     return Pieces(names, [text[i] for i in ranked], np.array(ranked, np.int32), single, byte_ids)
 
@@ -105,9 +109,12 @@ def edges(codes: np.ndarray, room: np.ndarray, pieces: Pieces) -> np.ndarray:
     return found
 
 
-def fold(found: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Join neighbouring symbols of each word, best edge first; start and length of what remains."""
-    start, length = np.arange(len(word)), np.ones(len(word), np.int64)
+def fold(found: np.ndarray, word: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Join neighbouring symbols of each word, best edge first; start and length of what remains.
+
+    ``word`` and ``start`` say which word each character belongs to and where it stands.
+    """
+    length = np.ones(len(word), np.int64)
     done, most = [], len(found) - 1
     while len(start):
         span = length[:-1] + length[1:]
@@ -128,6 +135,42 @@ def fold(found: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not done:
         return start, length
     start, length = (np.concatenate(x) for x in zip(*done, strict=True))
+    return start, length
+
+
+def fold_long(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What ``fold`` does to one word, given its own edges, with a heap of the possible joins."""
+    most, end = len(found) - 1, found.shape[1]
+    length, before = [1] * end, list(range(-1, end - 1))
+    # A join is its rank, the start of the left symbol and the length of both.
+    joins = [(int(found[2, at]), at, 2) for at in np.flatnonzero(found[2, : end - 1] != NONE).tolist()]
+    heapify(joins)
+    while joins:
+        _, left, span = heappop(joins)
+        right, after = left + length[left], left + span
+        if not length[left] or right >= after or right + length[right] != after:
+            continue  # one of the two has been joined to another symbol since
+        length[left], length[right] = span, 0
+        if after < end:
+            before[after] = left
+        for first, second in ((before[left], left), (left, after)):
+            if first >= 0 and second < end and (both := length[first] + length[second]) <= most:
+                rank = int(found[both, first])
+                if rank != NONE:
+                    heappush(joins, (rank, first, both))
+    left = np.array(length)
+    return np.flatnonzero(left), left[left > 0]
+
+
+def fold_all(found: np.ndarray, word: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fold every word; ``ends`` says where each ends. Rounds suit many short words, the heap one long word."""
+    size = np.diff(ends, prepend=0)
+    short = np.flatnonzero(size[word] <= LONG_WORD)
+    parts = [fold(found, word[short], short)]
+    for end, chars in zip(ends[size > LONG_WORD], size[size > LONG_WORD], strict=True):
+        start, length = fold_long(found[:, end - chars : end])
+        parts.append((start + end - chars, length))
+    start, length = (np.concatenate(x) for x in zip(*parts, strict=True))
     order = np.argsort(start)
     return start[order], length[order]
 
@@ -138,7 +181,7 @@ def encode_words(words: pa.Array, pieces: Pieces) -> pa.ListArray:
     size = np.array([len(w) for w in text], np.int64)
     codes = np.frombuffer("".join(text).encode("utf-32-le"), np.uint32)
     word, ends = np.repeat(np.arange(len(text)), size), np.cumsum(size)
-    start, length = fold(edges(codes, ends[word] - np.arange(len(codes)), pieces), word)
+    start, length = fold_all(edges(codes, ends[word] - np.arange(len(codes)), pieces), word, ends)
     found = np.zeros(len(start), np.int32)
     alone = length == 1
     if not alone.all():

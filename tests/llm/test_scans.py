@@ -6,12 +6,14 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ordermart.llm import piece_encoding
 from ordermart.llm.benchmark_leaks import find_leaks, without_leaks
 from ordermart.llm.personal_data import KINDS, find_personal_data, redact
-from ordermart.llm.piece_encoding import decode, encode, public_model
+from ordermart.llm.piece_encoding import decode, encode, encode_texts, load_pieces, public_model
 from ordermart.llm.secret_scan import highest_entropy, scan_secrets
 from ordermart.llm.spans import SPAN, apart_from, render
 from ordermart.llm.url_templates import filter_urls
@@ -171,3 +173,18 @@ def test_pieces_equal_the_public_library_and_decode_exactly(documents, corpus):
         text = dict(corpus)[row.doc_id]
         assert row.piece_ids == (None if text is None else model.encode(text))
         assert row.decoded == text
+
+
+def test_pieces_of_long_words_equal_the_public_library():
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=public_model())
+    letters = "".join(random.Random(5).choices("etaoinshrdlu", k=3000))
+    texts = [letters, "the" * 300 + " ends " + letters[:201], "\u4e2d\u6587\u5b57" * 200, "a" * 999, " " * 500, "=" * 400 + "\n"]
+    assert encode_texts(pa.array(texts), load_pieces(public_model())).to_pylist() == model.encode(texts)
+
+
+def test_pieces_across_words_are_refused(monkeypatch):
+    monkeypatch.setattr(piece_encoding, "WORD", re.compile("[a-z]+"))
+    with pytest.raises(ValueError, match="span several words"):
+        load_pieces(public_model())
