@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.llm.language_model import fit_spelling, language_model_scores, seat
+from ordermart.llm.language_model import fit_spelling, language_model_scores, seat, seeds
 from ordermart.llm.quality_neighbours import score_quality
 from ordermart.llm.quality_votes import RULES, quality_probability
 from tests.llm.conftest import prose
@@ -45,10 +45,36 @@ def test_held_out_text_is_likelier_than_under_plain_counts(spark):
 
 def test_tables_never_exceed_customers():
     n = np.array([1, 2, 5, 100, 100_000])
-    tables = seat(n, np.full(5, 3.0), 0.5, np.random.default_rng(0))
+    tables = seat(n, np.full(5, 3.0), np.full(5, 0.1), 0.5, np.arange(5, dtype=np.uint64))
     assert (tables >= 1).all() and (tables <= n).all() and tables[-1] > tables[0]
 
 
+def test_mean_number_of_tables_follows_the_seating_rule():
+    """Ten customers of one dish: compare with the exact distribution, built customer by customer."""
+    opening, dish, discount = 2.0, 0.3, 0.6
+    chance = {1: 1.0}
+    for seated in range(1, 10):
+        after = Counter()
+        for tables, p in chance.items():
+            new = opening + discount * dish * tables
+            new /= new + seated - discount * tables
+            after[tables + 1] += p * new
+            after[tables] += p * (1 - new)
+        chance = after
+    many = 40_000
+    keys = seeds(np.arange(many, dtype=np.uint64), 0)
+    drawn = seat(np.full(many, 10), np.full(many, opening), np.full(many, dish), discount, keys)
+    assert drawn.mean() == pytest.approx(sum(t * p for t, p in chance.items()), abs=0.03)
+
+
+def test_scores_do_not_depend_on_partitions(documents):
+    def scores(parts):
+        rows = language_model_scores(documents.repartition(parts), F.col("doc_id") % 4 == 0).collect()
+        return {r.doc_id: r.score for r in rows}
+
+    assert scores(1) == pytest.approx(scores(6), rel=1e-9)
+
+
 def test_spelling_probabilities_add_up_to_one():
     cells = np.unique(np.random.default_rng(0).integers(0, 32**3 * 257, 500))
     table = np.exp(fit_spelling(cells, np.arange(1, len(cells) + 1), 0).log_table().astype(float))
