@@ -164,6 +164,51 @@ def _orders(src: Sources) -> DataFrame:
     return silver_orders(src.shop_orders, src.shop_customers, src.order_payments)
 
 
+def repurchase_curve_by_first_delivery(orders: DataFrame, raw_orders: DataFrame) -> DataFrame:
+    """Share of persons who have bought again by each day after their first delivery, late or punctual.
+
+    This is a Kaplan-Meier estimate over silver ``orders`` (``raw_orders`` has their delivery dates): persons who have not returned count as
+    observed until the last purchase date of all. Persons whose first order has no known delay are left out.
+    """
+    bought = orders.where(F.col("order_purchase_timestamp").isNotNull() & F.col(PERSON).isNotNull()).select(
+        PERSON,
+        "order_id",
+        "order_purchase_timestamp",
+        F.to_date("order_purchase_timestamp").alias("bought_on"),
+        F.struct("order_id", "delivery_delay_days", "is_late").alias("first"),
+    )
+    delivered = raw_orders.select(
+        F.col("order_id").alias("_order"), F.to_date(parse_timestamp("order_delivered_customer_date")).alias("day_0")
+    )
+    earliest = F.min_by("first", F.struct("order_purchase_timestamp", "order_id"))
+    first = bought.groupBy(PERSON).agg(earliest.alias("first")).where("first.delivery_delay_days is not null")
+    first = first.join(delivered.where("day_0 is not null"), F.col("first.order_id") == F.col("_order"))
+    last = bought.agg(F.max("bought_on").alias("last"))
+    again = (F.col("order_id") != F.col("first.order_id")) & (F.col("bought_on") > F.col("day_0"))
+    persons = (
+        bought.drop("first")
+        .join(first, PERSON)
+        .groupBy(PERSON, "first", "day_0")
+        .agg(F.min(F.when(again, F.col("bought_on"))).alias("returned_on"))
+        .crossJoin(F.broadcast(last))  # one row
+        .where("day_0 < last")
+    )
+    days = persons.groupBy(
+        F.col("first.is_late").alias("first_order_late"),
+        F.date_diff(F.coalesce("returned_on", "last"), "day_0").alias("day"),
+    ).agg(F.count("*").alias("_seen_until"), F.count("returned_on").alias("returned"))
+    # From here on there is one row per group and day.
+    by_day = Window.partitionBy("first_order_late").orderBy("day")
+    still_there = F.sum("_seen_until").over(by_day.rowsBetween(0, Window.unboundedFollowing))
+    stayed_away = F.product(1 - F.col("returned") / F.col("at_risk")).over(by_day)
+    return (
+        days.withColumn("at_risk", still_there)
+        .withColumn("return_share", 1 - stayed_away)
+        .where("returned > 0")
+        .select("first_order_late", "day", "at_risk", "returned", "return_share")
+    )
+
+
 def person_dimension_job(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(tune(spark), root)
     return person_dimension(src.shop_customers, src.shop_orders)
@@ -199,3 +244,9 @@ def rfm_segment_by_state_job(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(tune(spark), root)
     segments = rfm_segments(rfm_metrics(_orders(src))).select(PERSON, "rfm_segment")
     return rfm_segment_by_state(segments, person_dimension(src.shop_customers, src.shop_orders))
+
+
+def repurchase_curve_by_first_delivery_job(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(tune(spark), root)
+    orders = silver_orders(src.shop_orders, src.shop_customers, src.order_payments)
+    return repurchase_curve_by_first_delivery(orders, src.shop_orders)

@@ -1,8 +1,10 @@
-"""Payment reports: payment mix per month, instalments and when they fall due, and voucher use by state."""
+"""Payment reports: payment mix per month, instalments and when they fall due, voucher use by state,
+and what each seller gets of every payment.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.metrics import count_if, ratio
@@ -91,6 +93,54 @@ def voucher_usage_by_state(payments: DataFrame, orders: DataFrame, customers: Da
     )
 
 
+def in_cents(amount: str) -> Column:
+    """A money text in whole cents, halves rounded away from zero."""
+    return (F.round(parse_decimal(amount), 2) * 100).cast("decimal(20,0)")
+
+
+def seller_weights(lines: DataFrame) -> DataFrame:
+    """What each seller's lines of an order cost with freight, and the total of the order.
+
+    A negative sum counts as 0; if an order has no other sums, its sellers weigh the same.
+    """
+    cost = F.coalesce(in_cents("price"), F.lit(0)) + F.coalesce(in_cents("freight_value"), F.lit(0))
+    sums = lines.groupBy("order_id", "seller_id").agg(F.greatest(F.sum(cost), F.lit(0)).alias("_sum"))
+    order = Window.partitionBy("order_id")
+    weight = F.when(F.sum("_sum").over(order) > 0, F.col("_sum")).otherwise(1).cast("decimal(19,0)")
+    return sums.select("order_id", "seller_id", weight.alias("_weight")).withColumn(
+        "_total", F.sum("_weight").over(order).cast("decimal(19,0)")
+    )
+
+
+def payment_split_by_seller(payments: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every payment of a cent or more, split over the sellers of its order to the cent.
+
+    Shares are in proportion to ``seller_weights`` and rounded down. The cents that are left go one
+    each to the largest fractions cut off, then to the smaller seller id, so the shares add up to
+    the payment. Without lines, the whole payment has no seller. Repeated payment rows are split one by one.
+    """
+    paid = payments.select(
+        "order_id", "payment_sequential", "payment_type", in_cents("payment_value").cast("decimal(19,0)").alias("_cents")
+    ).where("_cents >= 1")
+    shared = (
+        paid.withColumn("_payment", F.monotonically_increasing_id())
+        .join(seller_weights(lines), "order_id", "left")
+        .fillna(1, ["_weight", "_total"])
+        .withColumn("_share", F.expr("_cents * _weight div _total"))
+        .withColumn("_cut", F.expr("_cents * _weight % _total"))
+    )
+    payment = Window.partitionBy("_payment")
+    left = F.col("_cents") - F.sum("_share").over(payment)
+    place = F.row_number().over(payment.orderBy(F.desc("_cut"), "seller_id"))
+    return shared.select(
+        "order_id",
+        "payment_sequential",
+        "seller_id",
+        "payment_type",
+        (F.col("_share") + (place <= left).cast("long")).alias("amount_cents"),
+    )
+
+
 def payment_mix_by_month_job(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(tune(spark), root)
     return payment_mix_by_month(src.order_payments, src.shop_orders)
@@ -108,3 +158,8 @@ def voucher_usage_by_state_job(spark: SparkSession, root: str) -> DataFrame:
 def instalment_receivables_by_month_job(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(tune(spark), root)
     return instalment_receivables_by_month(src.order_payments, src.shop_orders)
+
+
+def payment_split_by_seller_job(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(tune(spark), root)
+    return payment_split_by_seller(src.order_payments, src.order_lines)

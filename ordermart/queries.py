@@ -119,4 +119,6 @@ QUERIES: dict[str, Job] = {
     "expired_persons_purge": retention.expired_persons_purge_job,
     "category_demand_forecast": forecast.category_demand_forecast_job,
     "stream_stalled_shipments": streams.stream_stalled_shipments_job,
+    "payment_split_by_seller": payments.payment_split_by_seller_job,
+    "repurchase_curve_by_first_delivery": customers.repurchase_curve_by_first_delivery_job,
 }

@@ -4,11 +4,12 @@ import pytest
 
 from ordermart.operators.ranking import running_total
 from ordermart.plans.changefeed import order_field_changes
+from ordermart.plans.customers import repurchase_curve_by_first_delivery
 from ordermart.plans.delivery import delivery_distance_buckets, freight_by_distance_band
-from ordermart.plans.payments import instalment_receivables_by_month
+from ordermart.plans.payments import instalment_receivables_by_month, payment_split_by_seller
 from ordermart.plans.reviews import repeated_review_comments, review_answer_backlog
 from ordermart.plans.sales import product_abc_classes
-from ordermart.plans.silver import order_facts, silver_products, silver_reviews, typed_order_lines
+from ordermart.plans.silver import order_facts, silver_orders, silver_products, silver_reviews, typed_order_lines
 from ordermart.sources.raw import UPDATE_SCHEMA
 
 from .rows import line, order, review, source
@@ -130,3 +131,44 @@ def test_freight_per_kilogram_by_distance(spark, located):
     assert rows_of(bands) == [
         ("100-500", 1, 6.0, 12.0), ("<100", 2, 3.0, 4.0), (">=2000", 1, 1.0, 2.0), ("unknown", 1, 1.0, 2.0),
     ]
+
+
+def test_payments_are_split_to_the_cent(spark):
+    lines = [line("a", 1, seller="s1", price="1", freight="0"), line("a", 2, seller="s2", price="0.5", freight="0.5"),
+             line("a", 3, seller="s3", price="1", freight=None), line("b", 1, seller="s1", price="-5", freight="1"),
+             line("b", 2, seller="s2", price="x", freight=None), line("c", 1, seller="s1", price="3", freight="0"),
+             line("c", 2, seller="s2", price="-3", freight="0"), line("d", 1, seller="s1", price="2", freight="0"),
+             line("d", 2, seller="s2", price="1", freight="0")]
+    payments = [payment("a", "1.00"), payment("a", "1.00"), payment("b", "0.01"), payment("c", "0.005"),
+                payment("d", "0.05"), payment("z", "7"), payment("z", "0.004"), payment("z", None), payment(None, "2")]
+    split = payment_split_by_seller(source(spark, "order_payments", payments), source(spark, "order_lines", lines))
+    assert rows_of(split.select("order_id", "seller_id", "amount_cents")) == sorted(
+        [("a", "s1", 34), ("a", "s2", 33), ("a", "s3", 33)] * 2
+        + [("b", "s1", 1), ("b", "s2", 0), ("c", "s1", 1), ("c", "s2", 0), ("d", "s1", 3), ("d", "s2", 2)]
+        + [("z", None, 700), (None, None, 200)],
+        key=str,
+    )
+
+
+def test_repurchase_curve_follows_persons_until_the_last_purchase(spark):
+    def person(name, first_delivered, *later, estimated="2018-01-10 00:00:00"):
+        first = order(name, delivered=first_delivered and first_delivered + " 12:00:00", estimated=estimated, customer=name)
+        return [first] + [order(f"{name}{k}", purchase=f"{day} 09:00:00", customer=name) for k, day in enumerate(later)]
+
+    rows = [
+        *person("p", "2018-01-05", "2018-01-05", "2018-01-08"),  # the day of delivery itself does not count
+        *person("q", "2018-01-05", "2018-01-15", "2018-01-20"),
+        *person("r", "2018-01-05"),
+        *person("s", "2018-01-16"),  # seen for four days
+        *person("t", "2018-01-12", "2018-01-13"),
+        *person("u", None, "2018-01-13"),  # never delivered
+        *person("v", "2018-01-20"),  # delivered on the last day
+    ]
+    customers = source(spark, "shop_customers", [{"customer_id": c, "customer_unique_id": c} for c in "pqrstuv"])
+    raw = source(spark, "shop_orders", rows)
+    orders = silver_orders(raw, customers, source(spark, "order_payments", []))
+    curve = {(r.first_order_late, r.day): r for r in repurchase_curve_by_first_delivery(orders, raw).collect()}
+    assert {k: (r.at_risk, r.returned) for k, r in curve.items()} == {
+        (False, 3): (3, 1), (False, 10): (2, 1), (True, 1): (2, 1)
+    }
+    assert curve[False, 10].return_share == pytest.approx(1 - 2 / 3 * 1 / 2)
