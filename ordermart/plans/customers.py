@@ -183,14 +183,14 @@ def repurchase_curve_by_first_delivery(orders: DataFrame, raw_orders: DataFrame)
     earliest = F.min_by("first", F.struct("order_purchase_timestamp", "order_id"))
     first = bought.groupBy(PERSON).agg(earliest.alias("first")).where("first.delivery_delay_days is not null")
     first = first.join(delivered.where("day_0 is not null"), F.col("first.order_id") == F.col("_order"))
-    last = bought.agg(F.max("bought_on").alias("last"))
+    last = bought.agg(F.max("bought_on")).scalar()
     again = (F.col("order_id") != F.col("first.order_id")) & (F.col("bought_on") > F.col("day_0"))
     persons = (
         bought.drop("first")
         .join(first, PERSON)
         .groupBy(PERSON, "first", "day_0")
         .agg(F.min(F.when(again, F.col("bought_on"))).alias("returned_on"))
-        .crossJoin(F.broadcast(last))  # one row
+        .withColumn("last", last)
         .where("day_0 < last")
     )
     days = persons.groupBy(
