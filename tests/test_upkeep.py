@@ -6,6 +6,7 @@ import tempfile
 
 from ordermart.plans.addresses import clean_city_names
 from ordermart.plans.forecast import CATEGORY, forecast_weekly_items
+from ordermart.plans.models import spread_rows
 from ordermart.plans.pipeline import merge_export
 from ordermart.plans.retention import ORDER_TABLES, purge_expired_persons
 from ordermart.session import run_tag
@@ -103,3 +104,10 @@ def test_merged_exports_count_new_changed_and_equal_rows(spark):
     assert found == [(2, 0, 0, 2), (1, 1, 1, 3), (0, 0, 1, 3)]
     stamps = {r.seller_id: r.meta_updated_ts for r in bronze.read(spark, "tbl_sellers").collect()}
     assert stamps["s2"] < stamps["s1"] == stamps["s3"]
+
+
+def test_many_training_rows_are_spread_over_more_partitions(spark):
+    rows = spark.range(1000).selectExpr("string(id) AS order_id").coalesce(2)
+    spread = spread_rows(rows, 100)
+    assert spread.rdd.getNumPartitions() == 10 and spread.count() == 1000
+    assert spread_rows(rows, 500).rdd.getNumPartitions() == 2
