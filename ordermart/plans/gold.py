@@ -89,7 +89,7 @@ def order_seller_states(items: DataFrame, orders: DataFrame) -> DataFrame:
 
     Lines are reduced to (order, state) pairs before meeting the orders.
     """
-    pairs = items.select("order_id", "seller_state").distinct()
+    pairs = items.select("order_id", "seller_state").repartition("order_id").distinct()
     facts = orders.select("order_id", "delivery_delay_days", "is_late")
     return pairs.join(facts, "order_id", "inner")
 
@@ -115,6 +115,7 @@ def seller_order_pairs(items: DataFrame) -> DataFrame:
     """One row per (order, seller) with the seller's revenue in that order."""
     return (
         items.where(F.col("seller_id").isNotNull())
+        .repartition("order_id")  # serves the joins by order too
         .groupBy("order_id", "seller_id", "seller_state")
         .agg(exact_sum_decimal("price").alias("revenue"))
     )

@@ -92,6 +92,7 @@ def seller_sales(items: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per seller, the totals that do not depend on the state of orders: revenue and reviews."""
     pairs = (
         items.where("seller_id is not null")
+        .repartition("order_id")  # serves the join by order too
         .groupBy("order_id", "seller_id", "seller_state")
         .agg(F.sum(F.col("price").cast(EXACT_DECIMAL)).alias("revenue"))
     )

@@ -75,7 +75,7 @@ class Layer:
         if self.fmt in FILE_FORMATS:
             folder = spark.catalog.getDatabase(self.namespace).locationUri.rstrip("/")
             path = f"{folder}/{name}-{run_tag()}"
-            df.write.format(self.fmt).save(path)
+            df.write.format(self.fmt).option("compression", "zstd").save(path)
             self._point(df, name, path)
         else:
             df.writeTo(target).using(self.fmt).createOrReplace()

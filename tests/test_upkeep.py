@@ -6,6 +6,8 @@ import tempfile
 
 from ordermart.plans.addresses import clean_city_names
 from ordermart.plans.forecast import CATEGORY, forecast_weekly_items
+from ordermart.plans.gold import order_seller_states, seller_order_pairs
+from ordermart.plans.incremental import seller_sales
 from ordermart.plans.models import spread_rows
 from ordermart.plans.pipeline import merge_export
 from ordermart.plans.retention import ORDER_TABLES, purge_expired_persons
@@ -106,6 +108,16 @@ def test_merged_exports_count_new_changed_and_equal_rows(spark):
     assert stamps["s2"] < stamps["s1"] == stamps["s3"]
 
 
+def test_order_lines_are_shuffled_once_for_totals_and_joins_by_order(spark):
+    items = spark.createDataFrame([], "order_id string, seller_id string, seller_state string, price double")
+    items = spark.createDataFrame(items.rdd, items.schema)  # not known to be empty
+    orders = spark.createDataFrame(items.rdd, "order_id string, delivery_delay_days int, is_late boolean").hint("merge")
+    reviews = spark.createDataFrame(items.rdd, "order_id string, review_score int").hint("merge")
+    for table in (order_seller_states(items, orders), seller_order_pairs(items).join(orders, "order_id"), seller_sales(items, reviews)):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("hashpartitioning(order_id#") == 2, plan
+
+
 def test_many_training_rows_are_spread_over_more_partitions(spark):
     rows = spark.range(1000).selectExpr("string(id) AS order_id").coalesce(2)
     spread = spread_rows(rows, 100)
