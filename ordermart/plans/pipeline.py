@@ -13,13 +13,13 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.plans.gold import gold_delivery_performance, gold_sales_by_category, gold_seller_scorecard
 from ordermart.plans.silver import silver_order_items, silver_orders, silver_products, silver_reviews
-from ordermart.session import materialize, tune
+from ordermart.session import tune
 from ordermart.sources.raw import BRONZE_SOURCES, read_source, stamp_load_time
 from ordermart.sources.tables import Layer, replace_tables
 
@@ -89,6 +89,50 @@ def bronze_ingest(
     return spark.createDataFrame(rows, schema)
 
 
+def compare_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> Row:
+    """Count incoming rows that are ``inserted``, ``updated`` and ``unchanged``, and keys that are ``repeated``.
+
+    Only hashes of keys and rows are shuffled, so an export that brings little costs little.
+    """
+
+    def hashed(names: Sequence[str]) -> Column:
+        return F.xxhash64(*names, *[F.col(c).isNull() for c in names])
+
+    def versions_of(rows: DataFrame, brought: bool) -> DataFrame:
+        key = F.struct(hashed(keys).alias("a"), F.hash(F.lit(1), *keys).alias("b"))
+        return rows.select(key.alias("key"), hashed(incoming.columns).alias("content"), F.lit(brought).alias("brought"))
+
+    versions = (
+        versions_of(incoming, True)
+        .unionByName(versions_of(stored, False))
+        .repartition("key")
+        .groupBy("key", "content")
+        .agg(F.count_if("brought").alias("new"), F.count_if(~F.col("brought")).alias("old"))
+    )
+    per_key = versions.groupBy("key").agg(
+        F.sum("new").alias("rows"),
+        F.count_if(F.col("old") > 0).alias("stored"),
+        F.sum(F.when(F.col("old") > 0, F.col("new")).otherwise(0)).alias("same"),
+    )
+    same = F.when(F.col("stored") == 1, F.col("same")).otherwise(0)
+    changed = F.col("rows") - same
+    return per_key.agg(
+        F.coalesce(F.sum(F.when(F.col("stored") == 0, changed)), F.lit(0)).alias("inserted"),
+        F.coalesce(F.sum(F.when(F.col("stored") > 0, changed)), F.lit(0)).alias("updated"),
+        F.coalesce(F.sum(same), F.lit(0)).alias("unchanged"),
+        F.count_if(F.col("rows") > 1).alias("repeated"),
+    ).first()
+
+
+def changed_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Incoming rows whose key is new or whose stored row differs in any column."""
+    old = stored.select(F.struct("*").alias("stored"))
+    same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"stored.{k}")) for k in keys])
+    return incoming.join(old, same_key, "left").where(
+        F.col("stored").isNull() | ~F.struct(*incoming.columns).eqNullSafe(F.col("stored"))
+    ).drop("stored")
+
+
 def merge_export(
     spark: SparkSession,
     root: str,
@@ -108,20 +152,18 @@ def merge_export(
     for name in sources:
         table, keys = BRONZE_PREFIX + name, MERGE_KEYS[name]
         incoming = as_text(read_source(spark, root, name, fmt))
-        if not bronze.exists(spark, table):
-            bronze.replace(stamp_load_time(incoming.limit(0), at=stamp), table)
-        stored = bronze.read(spark, table).select(F.struct(*incoming.columns).alias("stored"))
-        same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"stored.{k}")) for k in keys])
-        compared = incoming.join(stored, same_key, "left").where(
-            F.col("stored").isNull() | ~F.struct(*incoming.columns).eqNullSafe(F.col("stored"))
-        )
-        changes = materialize(compared.withColumn("_known", F.col("stored").isNotNull()).drop("stored"))
-        inserted, updated = (changes.where(F.col("_known") == known).count() for known in (False, True))
-        if inserted or updated:
-            rows = stamp_load_time(changes.drop("_known").dropDuplicates(list(keys)), at=stamp)
-            bronze.merge(rows, table, keys)
-        unchanged = incoming.count() - inserted - updated
-        counts.append((table, inserted, updated, unchanged, bronze.read(spark, table).count()))
+        known = bronze.exists(spark, table)
+        stored = bronze.read(spark, table).select(*incoming.columns) if known else incoming.limit(0)
+        found = compare_rows(stored, incoming, keys)
+        if found.repeated:
+            incoming = changed_rows(stored, incoming, keys).dropDuplicates(list(keys))
+        rows = stamp_load_time(incoming, at=stamp)
+        if not known:
+            bronze.replace(rows, table)
+        elif found.inserted or found.updated:
+            source, target = (f"struct({', '.join(f'{side}.`{c}`' for c in incoming.columns)})" for side in ("source", "target"))
+            bronze.merge(rows, table, keys, when=f"NOT ({source} <=> {target})")
+        counts.append((table, found.inserted, found.updated, found.unchanged, bronze.read(spark, table).count()))
     return spark.createDataFrame(
         counts,
         "table_name string, rows_inserted bigint, rows_updated bigint, rows_unchanged bigint, row_count bigint",

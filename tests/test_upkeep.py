@@ -9,7 +9,7 @@ from ordermart.plans.forecast import CATEGORY, forecast_weekly_items
 from ordermart.plans.gold import order_seller_states, seller_order_pairs
 from ordermart.plans.incremental import seller_sales
 from ordermart.plans.models import spread_rows
-from ordermart.plans.pipeline import merge_export
+from ordermart.plans.pipeline import compare_rows, merge_export
 from ordermart.plans.retention import ORDER_TABLES, purge_expired_persons
 from ordermart.session import run_tag
 from ordermart.sources.raw import UPDATE_SCHEMA, Sources
@@ -108,6 +108,14 @@ def test_merged_exports_count_new_changed_and_equal_rows(spark):
     assert stamps["s2"] < stamps["s1"] == stamps["s3"]
 
 
+def test_exports_are_compared_without_shuffling_their_contents(spark):
+    stored = spark.createDataFrame([("a", "x", None), ("b", "x", ""), (None, "x", "y")], "k string, v string, w string")
+    rows = [("a", "x", None), ("b", "x", None), (None, "x", "y"), ("c", "x", "y"), ("c", "x", "y"), ("", None, None)]
+    incoming = spark.createDataFrame(rows, stored.schema)
+    assert compare_rows(stored, incoming, ["k"]).asDict() == {"inserted": 3, "updated": 1, "unchanged": 2, "repeated": 1}
+    assert compare_rows(stored.limit(0), incoming.limit(0), ["k"]).asDict() == dict.fromkeys(("inserted", "updated", "unchanged", "repeated"), 0)
+
+
 def test_order_lines_are_shuffled_once_for_totals_and_joins_by_order(spark):
     items = spark.createDataFrame([], "order_id string, seller_id string, seller_state string, price double")
     items = spark.createDataFrame(items.rdd, items.schema)  # not known to be empty
