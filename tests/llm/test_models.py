@@ -5,12 +5,23 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.llm.language_model import fit_spelling, language_model_scores, seat, seeds
+from ordermart.llm.language_model import (
+    Seating,
+    Sizes,
+    Sweep,
+    fit_spelling,
+    language_model_scores,
+    letters,
+    seat,
+    seeds,
+)
 from ordermart.llm.quality_neighbours import score_quality
 from ordermart.llm.quality_votes import RULES, quality_probability
+from ordermart.llm.words import hash_words
 from tests.llm.conftest import prose
 
 
@@ -43,6 +54,35 @@ def test_held_out_text_is_likelier_than_under_plain_counts(spark):
     assert held["model"] > held["base"]
 
 
+def test_a_known_order_of_words_is_likelier_than_another(spark):
+    """Sentences made up for the test, in which each word has its own follower."""
+    chain = [f"word{i}" for i in range(40)]
+    rows = [(i, " ".join(chain[i % 30 : i % 30 + 10])) for i in range(60)]
+    rows += [(100, " ".join(chain[5:15])), (101, " ".join(chain[5:15][::-1]))]
+    scores = language_model_scores(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 100)
+    known, turned = scores.where("held_out").orderBy("doc_id").collect()
+    assert known.base_score == pytest.approx(turned.base_score)
+    assert known.score > turned.score + 5
+
+
+def test_chances_after_a_word_add_up_to_one():
+    """Three words and every pair of them: what the words leave is the chance of all other words."""
+    words = pa.array(["a", "b", "c"])
+    pairs = np.array([[0, 0, 0, 1, 1, 1, 2, 2, 2], [0, 1, 2, 0, 1, 2, 0, 1, 2], [0, 9, 4, 1, 0, 7, 30, 2, 0]])
+    followed = np.bincount(pairs[0], pairs[2])
+    seating = Seating(words, hash_words(words), pairs, Sizes(53, 3, 0.5, 0.6))
+    cells = np.unique(letters(words)[0])
+    spelling = fit_spelling(cells, np.full(len(cells), 3), 0)
+    for _ in range(2):
+        seating.seat_words(np.stack([np.bincount(side, seating.pair_tables).astype(int) for side in pairs[:2]]))
+        seating.learn(Sweep(spelling, seating.tables.sum(), seating.customers.sum()))
+        found = np.bincount(pairs[0], seating.pair_probability(followed))
+        new = (1.0 + 0.6 * seating.own) / (1.0 + followed) * (1 - seating.chance.sum())
+        assert np.allclose(found + new, 1)
+        seating.seat_pairs()
+        assert (seating.pair_tables <= pairs[2]).all()
+
+
 def test_tables_never_exceed_customers():
     n = np.array([1, 2, 5, 100, 100_000])
     tables = seat(n, np.full(5, 3.0), np.full(5, 0.1), 0.5, np.arange(5, dtype=np.uint64))
